@@ -17,7 +17,6 @@ MONTH_FIRST_PATTERN = (
     r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(?:\.([0-9]{1,9}))?\z"
 )
 
-_MICROS_PER_SECOND = 1_000_000
 _MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -66,5 +65,5 @@ def utc_hour_start(value: Column | str) -> Column:
 
 
 def truncate_to_second(value: Column | str) -> Column:
-    """An instant truncated to the whole second."""
-    return _truncate(value, _MICROS_PER_SECOND)
+    """A timestamp (zoned or not) truncated to the whole second; no zone offset splits a second."""
+    return F.date_trunc("second", _as_column(value))

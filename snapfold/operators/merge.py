@@ -65,10 +65,11 @@ def comparable_version(
 def increment_wins(base_version: Column, inc_version: Column, on_tie: str = "base") -> Column:
     """Rules 4 to 6 for a pair whose two rows are both present."""
     if on_tie == "base":
-        return (inc_version > base_version) | (base_version.isNull() & inc_version.isNotNull())
+        later = F.coalesce(inc_version > base_version, F.lit(False))
+        return later | (base_version.isNull() & inc_version.isNotNull())
     if on_tie == "increment":
-        base_later = (base_version > inc_version) | (inc_version.isNull() & base_version.isNotNull())
-        return ~base_later
+        base_later = F.coalesce(base_version > inc_version, F.lit(False))
+        return ~(base_later | (inc_version.isNull() & base_version.isNotNull()))
     raise ValueError(f"on_tie must be one of {TIES}")
 
 

@@ -34,7 +34,7 @@ from snapfold.operators.columns import null_columns, prefix_columns, require_col
 
 BASE_PREFIX = "df1_"
 INC_PREFIX = "df2_"
-# Marker column: TRUE on rows that carry a snapshot row, NULL otherwise.
+# Marker column of paired rows: TRUE when the row carries a snapshot row, NULL otherwise.
 BASE_PRESENT = "__snapfold_base_present"
 
 
@@ -87,23 +87,27 @@ def pair_rows(
     inc_key_set = (
         inc.filter(~inc_null).select([col(k).alias(n) for k, n in zip(inc_keys, key_names, strict=True)]).distinct()
     )
+    # The same snapshot plan (non-NULL keys, every column) feeds both joins, so Spark
+    # shuffles it once and reuses the exchange; presence is read from its key.
     base_ok = base.filter(~base_null)
-    base_only = base.filter(base_null).unionAll(
-        base_ok.join(
-            inc_key_set,
-            _all_equal([base_ok[k] for k in base_keys], [inc_key_set[n] for n in key_names]),
-            "left_anti",
-        )
+    unmatched = base_ok.join(
+        inc_key_set,
+        _all_equal([col(k) for k in base_keys], [col(n) for n in key_names]),
+        "left_anti",
     )
+    base_only = base.filter(base_null).unionAll(unmatched)
 
     left = prefix_columns(inc, inc_prefix)
-    right = prefix_columns(base_ok, base_prefix).withColumn(BASE_PRESENT, F.lit(True))
-    condition = _all_equal(
-        [left[inc_prefix + k] for k in inc_keys], [right[base_prefix + k] for k in base_keys]
+    clash = [c for c in base.columns if c in left.columns]
+    if clash:
+        raise ValueError(f"snapshot columns {clash} clash with prefixed increment columns")
+    condition = _all_equal([col(inc_prefix + k) for k in inc_keys], [col(k) for k in base_keys])
+    joined = left.join(base_ok, condition, "left")
+    with_increment = joined.select(
+        *[col(c).alias(base_prefix + c) for c in base.columns],
+        *[col(inc_prefix + c) for c in inc.columns],
+        F.when(col(base_keys[0]).isNotNull(), F.lit(True)).alias(BASE_PRESENT),
     )
-    joined = left.join(right, condition, "left")
-    ordered = [col(base_prefix + c) for c in base.columns] + [col(inc_prefix + c) for c in inc.columns]
-    with_increment = joined.select(*ordered, col(BASE_PRESENT))
     return Pairing(
         base_only=base_only,
         with_increment=with_increment,

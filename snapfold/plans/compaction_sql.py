@@ -36,7 +36,7 @@ _ON_JSON_KEY = (
     "to_json([CAST(i.partn_nbr AS VARCHAR), CAST(i.cnsm_id AS VARCHAR), i.src_cd, i.lgcy_src_id])"
 )
 _LATER = "(i.cdc_ts > b.cdc_ts OR (b.cdc_ts IS NULL AND i.cdc_ts IS NOT NULL))"
-_NOT_EARLIER = "NOT (b.cdc_ts > i.cdc_ts OR (i.cdc_ts IS NULL AND b.cdc_ts IS NOT NULL))"
+_NOT_EARLIER = "NOT (coalesce(b.cdc_ts > i.cdc_ts, FALSE) OR (i.cdc_ts IS NULL AND b.cdc_ts IS NOT NULL))"
 _LATER_SECOND = (
     "(date_trunc('second', i.cdc_ts) > date_trunc('second', b.cdc_ts) OR (b.cdc_ts IS NULL AND i.cdc_ts IS NOT NULL))"
 )

@@ -107,8 +107,9 @@ def write_run(
     each part and before publishing; raising there stops the run the way a
     lost driver would, which is how restarts are exercised.
     """
-    run = RunFolder(spark, root, run_id, parts=tuple(writers)).begin()
+    run = RunFolder(spark, root, run_id, parts=tuple(writers))
     check_not_input(spark, run.path, inputs)
+    run.begin()
     for name, write in writers.items():
         write(run.part(name))
         if interrupt is not None:
