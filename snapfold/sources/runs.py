@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,12 +48,19 @@ def is_complete(spark: SparkSession, folder: str, parts: Sequence[str] = ("",))
     return all(storage.exists(spark, f"{_part_path(folder, p)}/{SUCCESS_MARKER}") for p in parts)
 
 
+def _location(path: str) -> tuple[str, str, str]:
+    """(scheme, authority, path) of a qualified path, so ``file:/x`` and ``file:///x`` compare equal."""
+    parts = urlsplit(path)
+    return parts.scheme, parts.netloc, parts.path.rstrip("/")
+
+
 def check_not_input(spark: SparkSession, target: str, inputs: Sequence[DataFrame]) -> None:
     """Fail if any file read by ``inputs`` lies inside the folder ``target``."""
-    out = storage.qualify(spark, target).rstrip("/") + "/"
+    scheme, authority, folder = _location(storage.qualify(spark, target))
     for df in inputs:
         for f in df.inputFiles():
-            if f.startswith(out):
+            s, a, p = _location(f)
+            if s == scheme and a == authority and (p + "/").startswith(folder + "/"):
                 raise InputOverwriteError(f"run folder {target} holds an input file {f}")
 
 
