@@ -6,8 +6,8 @@ order every record's grams by one global order; two sets with Jaccard index
 at least t must share a gram among the first |x| - ceil(t*|x|) + 1 grams of
 each. Candidates are therefore generated by an equi-join on (block, prefix
 gram) and verified with the full sets, without losing any qualifying pair.
-The global order here is a 64-bit hash of the gram, so no dictionary of
-grams is built or broadcast.
+The global order is rarest gram first; the gram frequencies are a
+distributed aggregate joined to the grams, never collected or broadcast.
 """
 
 from __future__ import annotations
@@ -40,16 +40,10 @@ def _at_least(a: Column, b: Column, threshold: Fraction) -> Column:
     return inter * F.lit(threshold.denominator) >= union * F.lit(threshold.numerator)
 
 
-def prefix_tokens(grams: Column, threshold: Fraction) -> Column:
-    """The grams of a record that must hold a shared gram of any qualifying partner."""
-    ordered = F.transform(
-        F.array_sort(F.transform(grams, lambda g: F.struct(F.xxhash64(g).alias("h"), g.alias("g")))),
-        lambda s: s["g"],
-    )
-    n = F.size(grams)
-    needed = (n * F.lit(threshold.numerator) + F.lit(threshold.denominator - 1)) / F.lit(threshold.denominator)
-    length = n - F.floor(needed) + 1
-    return F.slice(ordered, 1, length.cast("int"))
+def prefix_length(size: Column, threshold: Fraction) -> Column:
+    """How many of a record's ordered grams must include a shared gram of any qualifying partner."""
+    needed = (size * F.lit(threshold.numerator) + F.lit(threshold.denominator - 1)) / F.lit(threshold.denominator)
+    return (size - F.floor(needed) + 1).cast("int")
 
 
 def similar_pairs(records: DataFrame, block: str, text: str, record_id: str, threshold: float) -> DataFrame:
@@ -58,17 +52,34 @@ def similar_pairs(records: DataFrame, block: str, text: str, record_id: str, thr
     ``records`` must hold ``record_id``, ``block`` and ``text``; each pair is
     returned once as (``<id>_a``, ``<id>_b``) with ``<id>_a < <id>_b`` by record id,
     together with the two texts and ``similarity``.
+
+    Grams are ordered rarest first (by their frequency over all records, then
+    text), which keeps common grams out of the prefixes and candidate groups
+    small. A size filter drops pairs whose set sizes alone rule the threshold
+    out before any set is compared.
     """
     t = Fraction(str(threshold))
     grams = records.select(
         F.col(record_id).alias("rid"), F.col(block).alias("blk"), F.col(text).alias("txt"),
         trigrams(F.col(text)).alias("grams"),
     ).filter(F.size("grams") > 0)
-    tokens = grams.select("rid", "blk", F.explode(prefix_tokens(F.col("grams"), t)).alias("tok"))
+    exploded = grams.select("rid", "blk", F.explode("grams").alias("g"))
+    frequency = exploded.groupBy("g").agg(F.count(F.lit(1)).alias("f"))
+    ordered = (
+        exploded.join(frequency, "g")
+        .groupBy("rid", "blk")
+        .agg(F.array_sort(F.collect_list(F.struct("f", "g"))).alias("order"))
+        .select("rid", "blk", F.size("order").alias("n"),
+                F.slice(F.transform("order", lambda s: s["g"]), 1, prefix_length(F.size("order"), t)).alias("prefix"))
+    )
+    tokens = ordered.select("rid", "blk", "n", F.explode("prefix").alias("tok"))
     a, b = tokens.alias("a"), tokens.alias("b")
+    sizes_fit = (F.col("b.n") * F.lit(t.denominator) >= F.col("a.n") * F.lit(t.numerator)) & (
+        F.col("a.n") * F.lit(t.denominator) >= F.col("b.n") * F.lit(t.numerator)
+    )
     cand = (
         a.join(b, (F.col("a.blk") == F.col("b.blk")) & (F.col("a.tok") == F.col("b.tok")))
-        .filter(F.col("a.rid") < F.col("b.rid"))
+        .filter((F.col("a.rid") < F.col("b.rid")) & sizes_fit)
         .select(F.col("a.rid").alias("rid_a"), F.col("b.rid").alias("rid_b"), F.col("a.blk").alias("blk"))
         .distinct()
     )

@@ -84,13 +84,13 @@ def append_once(
 ) -> bool:
     """Append ``df`` to ``table`` at most once per ``run_id``, across stops and restarts.
 
-    A small ledger table ``<table>__runs`` records, per run, the table's data
-    files before the append ('started') and the end of the run ('committed').
-    Spark's commit protocol makes each append all-or-nothing, so on restart a
-    started run whose table gained files since is known to have landed and is
-    only marked committed; otherwise it is appended again. A committed run is
-    not appended again. Returns True when this call appended rows. Assumes a
-    single writer per table.
+    A small ledger table ``<table>__runs`` records, per run, how many data
+    files the table had before the append ('started') and the end of the run
+    ('committed'). Spark's commit protocol makes each append all-or-nothing,
+    so on restart a started run whose table gained files since is known to
+    have landed and is only marked committed; otherwise it is appended again.
+    A committed run is not appended again. Returns True when this call
+    appended rows. Assumes a single writer per table.
     """
     spark = df.sparkSession
     ledger = f"{table}__runs"
@@ -98,22 +98,21 @@ def append_once(
         spark, ledger, StructType.fromJson({"type": "struct", "fields": [
             {"name": "run_id", "type": "string", "nullable": False, "metadata": {}},
             {"name": "phase", "type": "string", "nullable": False, "metadata": {}},
-            {"name": "files", "type": {"type": "array", "elementType": "string", "containsNull": True},
-             "nullable": True, "metadata": {}},
+            {"name": "files_before", "type": "long", "nullable": True, "metadata": {}},
         ]})
     )
     spark.catalog.refreshTable(ledger)
     spark.catalog.refreshTable(table)
     runs = spark.table(ledger).filter(F.col("run_id") == run_id)
-    phases = {r["phase"]: r["files"] for r in runs.select("phase", "files").collect()}
+    phases = {r["phase"]: r["files_before"] for r in runs.select("phase", "files_before").collect()}
     if "committed" in phases:
         return False
-    current = set(spark.table(table).inputFiles())
-    if "started" in phases and current - set(phases["started"] or []):
+    current = len(spark.table(table).inputFiles())
+    if "started" in phases and current > (phases["started"] or 0):
         spark.createDataFrame([(run_id, "committed", None)], spark.table(ledger).schema).write.insertInto(ledger)
         return False
     if "started" not in phases:
-        spark.createDataFrame([(run_id, "started", sorted(current))], spark.table(ledger).schema).write.insertInto(
+        spark.createDataFrame([(run_id, "started", current)], spark.table(ledger).schema).write.insertInto(
             ledger
         )
     if interrupt is not None:

@@ -244,3 +244,36 @@ def test_schema_drift_report(spark, sf_dir):
     assert not got["partn_nbr"]["type_matches"]
     assert got["addr"]["status"] == "base_only" and got["addr"]["base_type"].startswith("struct<line_1:string")
     assert got["addr_line_1"]["status"] == "landing_only" and got["addr_line_1"]["base_type"] is None
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.6, 0.8])
+def test_similarity_join_finds_every_qualifying_pair(spark, threshold):
+    import random
+
+    from snapfold.operators.similarity import similar_pairs
+
+    rnd = random.Random(7)
+    stems = ["anna", "maria", "jose", "zoë", "li", "mohammed", "ann marie", "åsa"]
+    names = []
+    for i in range(400):
+        name = rnd.choice(stems) + " " + rnd.choice(stems)
+        chars = list(name)
+        for _ in range(rnd.randint(0, 2)):
+            chars[rnd.randrange(len(chars))] = rnd.choice("abcdeé ")
+        names.append((i, rnd.randint(0, 3), "".join(chars)))
+    df = spark.createDataFrame(names, "rid int, blk int, txt string")
+    got = {(r["rid_a"], r["rid_b"]): r["similarity"] for r in similar_pairs(df, "blk", "txt", "rid", threshold).collect()}
+
+    def grams(s):
+        return {s[i:i + 3] for i in range(len(s) - 2)}
+
+    want = {}
+    for a in names:
+        for b in names:
+            if a[0] < b[0] and a[1] == b[1]:
+                ga, gb = grams(a[2]), grams(b[2])
+                if ga and gb and len(ga & gb) / len(ga | gb) >= threshold - 1e-12:
+                    if len(ga & gb) * 10 >= round(threshold * 10) * len(ga | gb):
+                        want[(a[0], b[0])] = len(ga & gb) / len(ga | gb)
+    assert set(got) == set(want)
+    assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
