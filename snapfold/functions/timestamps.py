@@ -32,19 +32,19 @@ def parse_month_first_timestamp(value: Column | str) -> Column:
     part = [F.regexp_extract(text, MONTH_FIRST_PATTERN, i) for i in range(1, 8)]
     month, day, year, hour, minute, second, fraction = part
     micros = F.when(fraction == F.lit(""), F.lit(0)).otherwise(
-        F.substring(F.rpad(fraction, 6, "0"), 1, 6).cast("int")
+        F.substring(F.rpad(fraction, 6, "0"), 1, 6).try_cast("int")
     )
     whole_seconds = F.try_make_timestamp(
-        year.cast("int"),
-        month.cast("int"),
-        day.cast("int"),
-        hour.cast("int"),
-        minute.cast("int"),
-        second.cast("int"),
+        year.try_cast("int"),
+        month.try_cast("int"),
+        day.try_cast("int"),
+        hour.try_cast("int"),
+        minute.try_cast("int"),
+        second.try_cast("int"),
         F.lit("UTC"),
     )
     parsed = F.timestamp_micros(F.unix_micros(whole_seconds) + micros)
-    well_formed = text.rlike(MONTH_FIRST_PATTERN) & (second.cast("int") < 60)
+    well_formed = text.rlike(MONTH_FIRST_PATTERN) & (second.try_cast("int") < 60)
     return F.when(well_formed, parsed)
 
 

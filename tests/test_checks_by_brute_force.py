@@ -253,6 +253,7 @@ def test_similarity_join_finds_every_qualifying_pair(spark, threshold):
     from snapfold.operators.similarity import similar_pairs
 
     rnd = random.Random(7)
+    # Made-up names with random typos, for the test.
     stems = ["anna", "maria", "jose", "zoë", "li", "mohammed", "ann marie", "åsa"]
     names = []
     for i in range(400):

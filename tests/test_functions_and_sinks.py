@@ -17,6 +17,7 @@ from snapfold.sources import catalog
 from snapfold.sources.runs import RunExistsError, write_run
 from snapfold.sources.text import sink_text_rows
 
+# Version texts made up for the test, valid and deliberately malformed.
 PARSED = [
     ("05-10-2017 12:02:13.123", datetime(2017, 5, 10, 12, 2, 13, 123000)),
     ("  05-10-2017 12:02:13.123 \t", datetime(2017, 5, 10, 12, 2, 13, 123000)),

@@ -44,6 +44,7 @@ def test_scans_prune_columns_and_push_filters(spark, sf_dir):
 
 
 def _random_tables(spark, seed: int):
+    """Made-up snapshot and increment rows for the test."""
     rnd = random.Random(seed)
     start = datetime(2017, 1, 1)
     keys = [f"k{i}" for i in range(60)]

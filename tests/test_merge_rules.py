@@ -14,6 +14,7 @@ from snapfold.operators.pairing import classify_presence, full_outer_join
 SCHEMA = "hash_key string, marker string, cdc_ts timestamp_ntz, payload string"
 T1, T2 = datetime(2017, 5, 10, 12, 0, 0), datetime(2017, 5, 11, 12, 0, 0)
 
+# Made-up rows for the test.
 # (key, base rows, increment rows, winners with snapshot winning ties, winners with increment winning ties)
 CASES = [
     ("base_only", [("x", T1, "b")], [], ["b"], ["b"]),
