@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from snapfold.operators.merge import merge_latest
 from snapfold.plans import compaction
 from snapfold.plans import tables as T
-from snapfold.sources import catalog
 from snapfold.sources.runs import InputOverwriteError, RunExistsError
 
 
