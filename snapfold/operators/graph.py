@@ -53,13 +53,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every edge joins a node to its component's smallest node."""
-    his = edges.select(F.col(HI).alias("n"))
-    los = edges.select(F.col(LO).alias("n")).distinct()
-    two_parents = edges.groupBy(HI).count().filter(F.col("count") > 1).limit(1).count()
-    if two_parents:
-        return False
-    return his.join(los, "n").limit(1).count() == 0
+    """True when every edge joins a node to its component's smallest node.
+
+    That holds when no node has two smaller neighbours and no node is both
+    somebody's smaller neighbour and somebody's larger one; one job checks both.
+    """
+    two_parents = edges.groupBy(HI).count().filter(F.col("count") > 1).select(F.col(HI).alias("n"))
+    middle = edges.select(F.col(HI).alias("n")).join(edges.select(F.col(LO).alias("n")).distinct(), "n")
+    return two_parents.unionAll(middle).limit(1).count() == 0
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
