@@ -34,10 +34,14 @@ def with_next_in_order(
     value: str,
     out: str,
     chunk_micros: int = HOUR_MICROS,
+    distinct_on: str | None = None,
 ) -> DataFrame:
     """Add ``out``: the ``value`` of the next row of the same key in ``order`` (NULL for the last).
 
-    ``order[0]`` must be an instant column; it defines the chunks.
+    ``order[0]`` must be an instant column; it defines the chunks. With
+    ``distinct_on``, rows repeating that column's value (whole copies, which
+    share key and order) are collapsed first, inside the (key, chunk)
+    partitioning, so deduplication costs no shuffle of its own.
     """
     chunked = df.withColumn(CHUNK, time_chunk(col(order[0]), chunk_micros))
     order_struct = F.struct(*[col(c) for c in order])
@@ -50,6 +54,8 @@ def with_next_in_order(
         col(key), col(CHUNK), F.lead("__snapfold_head").over(by_chunk).alias("__snapfold_next_head")
     )
     joined = chunked.join(next_heads, [key, CHUNK], "left")
+    if distinct_on is not None:
+        joined = joined.dropDuplicates([key, CHUNK, distinct_on])
     in_chunk = Window.partitionBy(col(key), col(CHUNK)).orderBy(*[col(c) for c in order])
     result = joined.withColumn(
         out, F.coalesce(F.lead(col(value)).over(in_chunk), F.col("__snapfold_next_head"))
@@ -64,11 +70,13 @@ def with_max_before(
     value: str,
     out: str,
     chunk_micros: int = HOUR_MICROS,
+    distinct_on: str | None = None,
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` among earlier rows of the same key in ``order``.
 
     ``order[0]`` must be an instant column; it defines the chunks. NULL for a
-    key's first row.
+    key's first row. ``distinct_on`` collapses whole copies as in
+    :func:`with_next_in_order`.
     """
     chunked = df.withColumn(CHUNK, time_chunk(col(order[0]), chunk_micros))
     chunk_max = chunked.groupBy(col(key), col(CHUNK)).agg(F.max(col(value)).alias("__snapfold_chunk_max"))
@@ -77,6 +85,8 @@ def with_max_before(
         col(key), col(CHUNK), F.max("__snapfold_chunk_max").over(earlier_chunks).alias("__snapfold_carry")
     )
     joined = chunked.join(carried, [key, CHUNK], "left")
+    if distinct_on is not None:
+        joined = joined.dropDuplicates([key, CHUNK, distinct_on])
     in_chunk = (
         Window.partitionBy(col(key), col(CHUNK))
         .orderBy(*[col(c) for c in order])

@@ -175,11 +175,10 @@ def daily_increment_from_feed(spark: SparkSession, data_dir: str, load_id: int =
 
 def scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history: every change with the period in which it was its record's current version."""
-    feed = distinct_changes(T.changes(spark, data_dir))
-    keyed = feed.select(T.CHANGE_ID, T.HASH_KEY, T.VERSION, *T.CHANGE_PAYLOAD)
+    keyed = T.changes(spark, data_dir).select(T.CHANGE_ID, T.HASH_KEY, T.VERSION, *T.CHANGE_PAYLOAD)
     with_next = with_next_in_order(
         keyed.withColumn("__snapfold_order", F.struct(col(T.VERSION), col(T.CHANGE_ID))),
-        T.HASH_KEY, [T.VERSION, T.CHANGE_ID], "__snapfold_order", "__snapfold_next",
+        T.HASH_KEY, [T.VERSION, T.CHANGE_ID], "__snapfold_order", "__snapfold_next", distinct_on=T.CHANGE_ID,
     )
     return with_next.select(
         T.CHANGE_ID,
@@ -193,8 +192,10 @@ def scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes loaded after a later version of the same record had already been loaded."""
-    feed = distinct_changes(T.changes(spark, data_dir)).select(T.CHANGE_ID, T.HASH_KEY, T.VERSION, "load_ts")
-    marked = with_max_before(feed, T.HASH_KEY, ["load_ts", T.CHANGE_ID], T.VERSION, "max_prior_cdc_ts")
+    feed = T.changes(spark, data_dir).select(T.CHANGE_ID, T.HASH_KEY, T.VERSION, "load_ts")
+    marked = with_max_before(
+        feed, T.HASH_KEY, ["load_ts", T.CHANGE_ID], T.VERSION, "max_prior_cdc_ts", distinct_on=T.CHANGE_ID
+    )
     return marked.filter(F.col("max_prior_cdc_ts") > col(T.VERSION)).select(
         T.CHANGE_ID, T.HASH_KEY, T.VERSION, "load_ts", "max_prior_cdc_ts"
     )
