@@ -8,3 +8,21 @@ recovers it.
 """
 
 __version__ = "0.1.0"
+
+from snapfold.operators.columns import conform_schema, prefix_columns, slice_columns
+from snapfold.operators.latest import latest_per_key
+from snapfold.operators.merge import merge_latest, merge_latest_prefer_increment, pair_outcomes
+from snapfold.operators.pairing import classify_presence, full_outer_join, pair_rows
+
+__all__ = [
+    "classify_presence",
+    "conform_schema",
+    "full_outer_join",
+    "latest_per_key",
+    "merge_latest",
+    "merge_latest_prefer_increment",
+    "pair_outcomes",
+    "pair_rows",
+    "prefix_columns",
+    "slice_columns",
+]
