@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snapfold.functions.text import col
+from snapfold.functions.keys import composite_key
+from snapfold.functions.text import col, is_blank
+from snapfold.functions.timestamps import parse_month_first_timestamp
 
 
 class SchemaMismatchError(ValueError):
@@ -79,3 +81,27 @@ def null_columns(schema: StructType, names: Sequence[str] | None = None, prefix:
     """Typed NULL columns, one per field of ``schema`` (optionally only ``names``)."""
     fields = [f for f in schema.fields if names is None or f.name in names]
     return [F.lit(None).cast(f.dataType).alias(prefix + f.name) for f in fields]
+
+
+def with_composite_key(df: DataFrame, columns: Sequence[str], out: str, encoding: str = "json") -> DataFrame:
+    """Add ``out``: one text key built from ``columns`` (see :func:`snapfold.functions.composite_key`)."""
+    return df.withColumn(out, composite_key(columns, encoding))
+
+
+def normalize_cdc_timestamp(df: DataFrame, column: str = "cdc_ts", on_error: str = "raise") -> DataFrame:
+    """Replace month-first version text in ``column`` with UTC timestamps.
+
+    NULL or blank text becomes NULL. Other text that does not parse fails the
+    job by default, since a silently NULL version would let a real update
+    lose; ``on_error='null'`` turns it into NULL instead.
+    """
+    if on_error not in ("raise", "null"):
+        raise ValueError("on_error must be 'raise' or 'null'")
+    text = col(column)
+    parsed = parse_month_first_timestamp(text)
+    if on_error == "raise":
+        bad = parsed.isNull() & text.isNotNull() & ~is_blank(text)
+        parsed = F.when(
+            bad, F.raise_error(F.concat(F.lit(f"unparsable version text in {column}: "), text)).cast("timestamp")
+        ).otherwise(parsed)
+    return df.withColumn(column, parsed)

@@ -21,6 +21,7 @@ from snapfold.operators.columns import (
     require_columns,
     slice_columns,
     strip_prefix,
+    with_composite_key,
 )
 from snapfold.operators.latest import latest_per_key
 from snapfold.operators.layout import persisted, repartition_by_key
@@ -29,7 +30,7 @@ from snapfold.operators.pairing import BASE_PREFIX, INC_PREFIX, classify_presenc
 from snapfold.plans import tables as T
 from snapfold.settings import new_database, new_work_dir, shared_dir
 from snapfold.sources import catalog
-from snapfold.sources.runs import RunExistsError, write_run
+from snapfold.sources.runs import RunExistsError, sink_parquet_snapshot, write_run
 from snapfold.sources.text import sink_text_rows
 
 COMPOSITE_KEY = "__snapfold_nk"
@@ -83,14 +84,9 @@ def compact_snapshot(
     or if the run folder would hold an input. Returns the run folder.
     """
     merged = next_snapshot(base, inc, keys, version, on_tie, precision, key_encoding)
-
-    def write(path: str) -> None:
-        writer = merged.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-
-    return write_run(spark, root, run_id, {"": write}, inputs=[base, inc], interrupt=interrupt)
+    return sink_parquet_snapshot(
+        merged, root, run_id, inputs=[base, inc], partition_by=partition_by, interrupt=interrupt
+    )
 
 
 def reconcile_snapshot(
@@ -353,8 +349,7 @@ def conform_schema_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_composite_key_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot keyed by the JSON text of its natural-key parts."""
-    base = T.snapshot(spark, data_dir)
-    return base.withColumn("nk_json", composite_key(T.NATURAL_KEY, "json"))
+    return with_composite_key(T.snapshot(spark, data_dir), T.NATURAL_KEY, "nk_json")
 
 
 def sink_text_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:

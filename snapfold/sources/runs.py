@@ -125,3 +125,27 @@ def write_run(
     if interrupt is not None:
         interrupt("before-publish")
     return run.publish()
+
+
+def sink_parquet_snapshot(
+    df: DataFrame,
+    root: str,
+    run_id: str | None = None,
+    inputs: Sequence[DataFrame] = (),
+    partition_by: Sequence[str] = (),
+    interrupt: Callable[[str], None] | None = None,
+) -> str:
+    """Write ``df`` as Parquet to the new run folder ``<root>/<run_id>``; returns the folder.
+
+    ``run_id`` defaults to the current UTC minute. A complete run folder is
+    refused; ``inputs`` are the DataFrames the rows were computed from, and
+    none of their files may lie inside the run folder.
+    """
+
+    def write(path: str) -> None:
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+
+    return write_run(df.sparkSession, root, run_id, {"": write}, inputs=inputs, interrupt=interrupt)

@@ -157,3 +157,27 @@ def test_append_once_survives_a_stop_anywhere(spark, stop_at):
     catalog.append_once(rows, table, "run-2")
     spark.catalog.refreshTable(table)
     assert spark.table(table).count() == 20
+
+
+def test_dataframe_level_key_and_version_helpers(spark):
+    from snapfold.operators.columns import normalize_cdc_timestamp, with_composite_key
+
+    df = spark.createDataFrame([("1", "23", "05-10-2017 12:02:13"), ("12", "3", " ")], "a string, b string, t string")
+    keyed = with_composite_key(df, ["a", "b"], "k", "concat")
+    assert [r["k"] for r in keyed.collect()] == ["123", "123"]
+    parsed = normalize_cdc_timestamp(df, "t").collect()
+    assert parsed[0]["t"] == datetime(2017, 5, 10, 12, 2, 13) and parsed[1]["t"] is None
+    # Deliberately malformed version text, made up for the test.
+    bad = spark.createDataFrame([("2017-05-10 12:02:13",)], "t string")
+    with pytest.raises(Exception, match="unparsable version text"):
+        normalize_cdc_timestamp(bad, "t").collect()
+    assert normalize_cdc_timestamp(bad, "t", on_error="null").collect()[0]["t"] is None
+
+
+def test_sink_parquet_snapshot_stamps_the_run(spark):
+    from snapfold.sources.runs import sink_parquet_snapshot
+
+    root = tempfile.mkdtemp(prefix="snapfold-sink-")
+    path = sink_parquet_snapshot(spark.range(4), root)
+    assert len(os.path.basename(path)) == 12 and os.path.basename(path).isdigit()
+    assert spark.read.parquet(path).count() == 4
