@@ -181,3 +181,20 @@ def test_sink_parquet_snapshot_stamps_the_run(spark):
     path = sink_parquet_snapshot(spark.range(4), root)
     assert len(os.path.basename(path)) == 12 and os.path.basename(path).isdigit()
     assert spark.read.parquet(path).count() == 4
+
+
+def test_command_line_jobs(spark, sf_dir):
+    from snapfold.__main__ import main
+
+    root = tempfile.mkdtemp(prefix="snapfold-cli-")
+    base, inc = os.path.join(sf_dir, "consumer_base.parquet"), os.path.join(sf_dir, "consumer_delta.parquet")
+    assert main(["compact", "--base", base, "--increment", inc, "--root", root, "--run-id", "r1"]) == 0
+    from snapfold.plans import compaction
+
+    expected = compaction.next_snapshot(spark.read.parquet(base), spark.read.parquet(inc)).count()
+    assert spark.read.parquet(os.path.join(root, "r1")).count() == expected
+    assert main(["reconcile", "--base", base, "--increment", inc, "--root", root, "--run-id", "r2"]) == 0
+    assert spark.read.text(os.path.join(root, "r2", "increment")).count() == spark.read.parquet(inc).count()
+    out = os.path.join(root, "summary")
+    assert main(["run", "plans.reports.change_summary", "--data-dir", sf_dir, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 5
