@@ -1,8 +1,11 @@
-"""Command line: run a compaction, a reconciliation or any packaged job with spark-submit.
+"""Command line: run a compaction, a reconciliation or any packaged job.
 
-    spark-submit -m snapfold compact   --base B --increment I --root R [--run-id ID] [--keys k1,k2] [--prefer-increment]
-    spark-submit -m snapfold reconcile --base B --increment I --root R [--run-id ID] [--keys k1,k2]
-    spark-submit -m snapfold run JOB --data-dir D --output O      (JOB is e.g. plans.reports.change_summary)
+    python -m snapfold compact   --base B --increment I --root R [--run-id ID] [--keys k1,k2] [--prefer-increment]
+    python -m snapfold reconcile --base B --increment I --root R [--run-id ID] [--keys k1,k2]
+    python -m snapfold run JOB --data-dir D --output O      (JOB is e.g. plans.reports.change_summary)
+
+On a cluster, ship the package with ``--py-files snapfold.zip`` and submit
+this file: ``spark-submit --py-files snapfold.zip snapfold/__main__.py compact ...``.
 
 ``run`` writes the job's result as Parquet to the new folder ``O``.
 """
