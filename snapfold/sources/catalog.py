@@ -158,16 +158,20 @@ def replace_table_contents(new_rows: DataFrame, table: str) -> DataFrame:
 def save_bucketed_table(df: DataFrame, table: str, key: str, buckets: int = 100) -> DataFrame:
     """Save ``df`` as a new Parquet table bucketed on ``key``; an existing table is refused.
 
-    Rows are first hash-partitioned on the key into a multiple of the bucket
-    count, so every write task holds exactly one bucket and writes one file.
+    Rows are first rebalanced on the key into a multiple of the bucket count,
+    so each shuffle partition holds a single bucket and tasks write few files.
+    A rebalance (unlike a plain repartition) lets adaptive execution split a
+    partition that a hot key has made too large across several tasks, which
+    then write several files of that bucket, and merge partitions that are
+    too small.
     """
     spark = df.sparkSession
     if spark.catalog.tableExists(table):
         raise FileExistsError(f"table {table} already exists")
     shuffle_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = buckets * max(1, -(-shuffle_parts // buckets))
+    partitions = buckets * max(1, -(-shuffle_parts // buckets))
     (
-        df.repartition(tasks, col(key))
+        df.hint("rebalance", partitions, key)
         .write.format("parquet")
         .bucketBy(buckets, key)
         .mode("errorifexists")
