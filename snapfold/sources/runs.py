@@ -139,13 +139,16 @@ def sink_parquet_snapshot(
 
     ``run_id`` defaults to the current UTC minute. A complete run folder is
     refused; ``inputs`` are the DataFrames the rows were computed from, and
-    none of their files may lie inside the run folder.
+    none of their files may lie inside the run folder. With ``partition_by``
+    the rows are first rebalanced on those columns, so each task writes into
+    few partition folders (instead of every task into every folder) while
+    adaptive execution still splits a partition value that holds most rows.
     """
 
     def write(path: str) -> None:
-        writer = df.write.mode("errorifexists")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+            df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
 
     return write_run(df.sparkSession, root, run_id, {"": write}, inputs=inputs, interrupt=interrupt)
