@@ -174,3 +174,81 @@ def pair_outcomes(
     )
     alone = p.base_only.select(*[col(c) for c in extra], F.lit("untouched").alias("outcome"))
     return paired.unionAll(alone)
+
+
+WEIGHT = "__snapfold_rows"
+
+
+def _version_groups(df: DataFrame, keys: Sequence[str], version: str, extra: Sequence[str]) -> DataFrame:
+    return df.groupBy(*[col(c) for c in (*keys, version, *extra)]).agg(F.count(F.lit(1)).alias(WEIGHT))
+
+
+def outcome_counts(
+    base: DataFrame,
+    inc: DataFrame,
+    keys: Sequence[str] = ("hash_key",),
+    version: str = "cdc_ts",
+    extra: Sequence[str] = (),
+) -> DataFrame:
+    """Row counts per outcome, as :func:`pair_outcomes` would count them, without building the pairs.
+
+    Each side is first reduced to one row per (key, version, extra) with its
+    row count; groups are paired and a pair of groups counts base rows x
+    increment rows. A key repeated on both sides therefore costs the product
+    of its distinct versions, not of its rows. Returns ``extra`` columns
+    (from the increment, or the snapshot for 'untouched'), ``outcome`` and
+    ``row_count``.
+    """
+    require_columns(base, [*keys, version, *extra], "snapshot")
+    require_columns(inc, [*keys, version, *extra], "increment")
+    p = pair_rows(_version_groups(base, keys, version, extra), _version_groups(inc, keys, version, extra), keys)
+    b, i = col(p.base_prefix + version), col(p.inc_prefix + version)
+    alone_inc = col(BASE_PRESENT).isNull()
+    outcome = (
+        F.when(alone_inc, F.lit("inserted"))
+        .when((b == i) | (b.isNull() & i.isNull()), F.lit("tie"))
+        .when(increment_wins(b, i), F.lit("updated"))
+        .otherwise(F.lit("stale"))
+    )
+    rows = F.when(alone_inc, col(p.inc_prefix + WEIGHT)).otherwise(
+        col(p.base_prefix + WEIGHT) * col(p.inc_prefix + WEIGHT)
+    )
+    paired = p.with_increment.select(
+        *[col(p.inc_prefix + c).alias(c) for c in extra], outcome.alias("outcome"), rows.alias(WEIGHT)
+    )
+    alone = p.base_only.select(*[col(c) for c in extra], F.lit("untouched").alias("outcome"), col(WEIGHT))
+    return paired.unionAll(alone).groupBy(*extra, "outcome").agg(F.sum(WEIGHT).alias("row_count"))
+
+
+def winner_counts(
+    base: DataFrame,
+    inc: DataFrame,
+    keys: Sequence[str] = ("hash_key",),
+    version: str = "cdc_ts",
+    extra: Sequence[str] = (),
+    on_tie: str = "base",
+) -> DataFrame:
+    """Rows of the merged snapshot per ``extra`` values of the winning row, and how many came from the increment.
+
+    Counted like :func:`outcome_counts`, from per-version row counts, so the
+    merged rows themselves are never built. Returns ``extra``, ``row_count``
+    and ``from_increment``.
+    """
+    require_columns(base, [*keys, version, *extra], "snapshot")
+    require_columns(inc, [*keys, version, *extra], "increment")
+    p = pair_rows(_version_groups(base, keys, version, extra), _version_groups(inc, keys, version, extra), keys)
+    b, i = col(p.base_prefix + version), col(p.inc_prefix + version)
+    alone_inc = col(BASE_PRESENT).isNull()
+    take_inc = alone_inc | increment_wins(b, i, on_tie)
+    rows = F.when(alone_inc, col(p.inc_prefix + WEIGHT)).otherwise(
+        col(p.base_prefix + WEIGHT) * col(p.inc_prefix + WEIGHT)
+    )
+    paired = p.with_increment.select(
+        *[F.when(take_inc, col(p.inc_prefix + c)).otherwise(col(p.base_prefix + c)).alias(c) for c in extra],
+        rows.alias(WEIGHT),
+        F.when(take_inc, rows).otherwise(F.lit(0)).alias("__snapfold_inc_rows"),
+    )
+    alone = p.base_only.select(*[col(c) for c in extra], col(WEIGHT), F.lit(0).cast("long").alias("__snapfold_inc_rows"))
+    return paired.unionAll(alone).groupBy(*extra).agg(
+        F.sum(WEIGHT).alias("row_count"), F.sum("__snapfold_inc_rows").alias("from_increment")
+    )

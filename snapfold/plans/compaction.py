@@ -25,7 +25,7 @@ from snapfold.operators.columns import (
 )
 from snapfold.operators.latest import latest_per_key
 from snapfold.operators.layout import persisted, repartition_by_key
-from snapfold.operators.merge import merge_latest
+from snapfold.operators.merge import merge_latest, winner_counts
 from snapfold.operators.pairing import BASE_PREFIX, INC_PREFIX, classify_presence, full_outer_join
 from snapfold.plans import tables as T
 from snapfold.settings import new_database, new_work_dir, shared_dir
@@ -287,11 +287,7 @@ def upsert_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_counts_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per partn_nbr of the next snapshot, and how many of them came from the increment."""
     base, inc = T.snapshot_and_increment(spark, data_dir)
-    merged = merge_latest(base, inc, [T.HASH_KEY], T.VERSION, with_source=True)
-    return merged.groupBy("partn_nbr").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.sum(F.col("from_increment").cast("long")).alias("from_increment"),
-    )
+    return winner_counts(base, inc, [T.HASH_KEY], T.VERSION, extra=["partn_nbr"])
 
 
 # ------------------------------------------------- the building blocks, each run on the tables

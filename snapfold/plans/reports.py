@@ -1,9 +1,9 @@
 """What applying an increment would do: outcome counts, diffs, no-ops, stale rows, fan-out.
 
 All of these pair snapshot and increment rows on exact hash_key text exactly
-as the compaction does (NULL keys never pair, m x n pairs for duplicate keys)
-and aggregate the pairs where they are produced, so counting reports never
-ship the pairs themselves through a shuffle.
+as the compaction does (NULL keys never pair, m x n pairs for duplicate keys).
+Counting reports pair per-version row counts instead of rows, so a key
+repeated on both sides adds a product of counts, not of rows.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapfold.functions.text import col
-from snapfold.operators.merge import OUTCOMES, increment_wins, pair_outcomes
+from snapfold.operators.merge import OUTCOMES, increment_wins, outcome_counts
 from snapfold.operators.pairing import BASE_PRESENT, pair_rows
 from snapfold.plans import tables as T
 
@@ -105,10 +105,10 @@ WHERE base_rows * inc_rows > 1
 """
 
 
-def outcome_counts(outcomes: DataFrame) -> DataFrame:
-    """Counts of every outcome, all five always present (0 when absent)."""
-    sums = outcomes.agg(
-        *[F.sum((F.col("outcome") == F.lit(o)).cast("long")).alias(o) for o in OUTCOMES]
+def all_outcomes(counts: DataFrame) -> DataFrame:
+    """Outcome counts with every outcome present (0 when absent)."""
+    sums = counts.agg(
+        *[F.sum(F.when(F.col("outcome") == F.lit(o), F.col("row_count"))).alias(o) for o in OUTCOMES]
     )
     pairs = ", ".join(f"'{o}', coalesce({o}, 0L)" for o in OUTCOMES)
     return sums.select(F.expr(f"stack({len(OUTCOMES)}, {pairs}) AS (outcome, row_count)"))
@@ -117,17 +117,13 @@ def outcome_counts(outcomes: DataFrame) -> DataFrame:
 def change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of inserted, updated, stale, tied and untouched rows when the increment is applied."""
     base, inc = T.snapshot_and_increment(spark, data_dir)
-    return outcome_counts(pair_outcomes(base, inc))
+    return all_outcomes(outcome_counts(base, inc))
 
 
 def change_summary_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome counts per source system (the increment's src_cd, the snapshot's for untouched)."""
     base, inc = T.snapshot_and_increment(spark, data_dir)
-    return (
-        pair_outcomes(base, inc, extra=["src_cd"])
-        .groupBy("src_cd", "outcome")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-    )
+    return outcome_counts(base, inc, extra=["src_cd"]).select("src_cd", "outcome", "row_count")
 
 
 def _won_updates(base: DataFrame, inc: DataFrame):

@@ -67,3 +67,28 @@ def test_latest_per_key_combines_map_side(spark):
     assert "partial_max_by" in plan
     hot = [(i % 7, f"i{i}") for i in range(40000)]
     assert latest.filter("hash_key = 'hot'").collect()[0]["payload"] == max(hot)[1]
+
+
+def test_outcome_counts_equal_row_pair_counts_for_keys_repeated_on_both_sides(spark):
+    from collections import Counter
+
+    from snapfold.operators.merge import outcome_counts, pair_outcomes, winner_counts
+
+    start = datetime(2017, 1, 1)
+    schema = "hash_key string, cdc_ts timestamp_ntz, src_cd string"
+    # Made-up rows for the test: one key repeated 300 times on each side, versions overlapping.
+    base = spark.createDataFrame(
+        [("dup", start + timedelta(seconds=i % 5), "A") for i in range(300)] + [("solo", None, "B"), (None, start, "C")],
+        schema,
+    )
+    inc = spark.createDataFrame(
+        [("dup", start + timedelta(seconds=i % 7), "D") for i in range(300)] + [("new", start, "E"), ("solo", start, "B")],
+        schema,
+    )
+    rows = Counter((r["src_cd"], r["outcome"]) for r in pair_outcomes(base, inc, extra=["src_cd"]).collect())
+    grouped = {(r["src_cd"], r["outcome"]): r["row_count"] for r in outcome_counts(base, inc, extra=["src_cd"]).collect()}
+    assert grouped == dict(rows)
+    assert sum(grouped.values()) == 300 * 300 + 1 + 1 + 1
+    merged = Counter(r["src_cd"] for r in merge_latest(base, inc).collect())
+    winners = {r["src_cd"]: r["row_count"] for r in winner_counts(base, inc, extra=["src_cd"]).collect()}
+    assert winners == dict(merged)
