@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from snapfold.functions.text import col
 from snapfold.operators.columns import null_columns, prefix_columns, require_columns
 
+# Column prefixes of the side-by-side layout: snapshot columns, then increment columns.
 BASE_PREFIX = "df1_"
 INC_PREFIX = "df2_"
 # Marker column of paired rows: TRUE when the row carries a snapshot row, NULL otherwise.

@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapfold.sources import storage
 
+# Marker file Spark's committer writes into a completed output folder.
 SUCCESS_MARKER = "_SUCCESS"
+# Default run folder name: the UTC minute the run started, yyyyMMddHHmm.
 RUN_ID_FORMAT = "%Y%m%d%H%M"
 
 
