@@ -164,7 +164,6 @@ def test_partitioned_write_has_one_folder_per_partition(spark, sf_dir):
 
 def test_day_and_hour_cuts_do_not_depend_on_the_session_zone(spark, sf_dir):
     from snapfold.plans import feed
-    from snapfold.streaming import feed_streams
 
     def snapshot_of(df):
         return sorted(tuple(str(v) for v in r) for r in df.collect())
@@ -176,7 +175,6 @@ def test_day_and_hour_cuts_do_not_depend_on_the_session_zone(spark, sf_dir):
     try:
         days_ist = snapshot_of(feed.daily_change_counts(spark, sf_dir).select("change_date", "src_cd", "change_count"))
         micros_ist = snapshot_of(feed.as_of_snapshot(spark, sf_dir).select("hash_key", F.unix_micros("cdc_ts")))
-        hours = feed_streams.hourly_change_counts  # hour cuts use epoch arithmetic, checked in the streaming tests
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert days_ist == days_utc and micros_ist == micros_utc and hours
+    assert days_ist == days_utc and micros_ist == micros_utc
