@@ -108,18 +108,21 @@ def merge_latest(
     presence_col: str | None = None,
     on_error: str = "raise",
     with_source: bool = False,
+    broadcast_keys_up_to: int = 1_000_000,
 ) -> DataFrame:
     """The next snapshot: per pairing, the whole later row (see module docs).
 
     Duplicate keys multiply: m snapshot and n increment rows of one key give
     m x n output rows. ``with_source`` adds ``from_increment`` (boolean).
+    ``broadcast_keys_up_to`` bounds the increment key set that is broadcast
+    instead of shuffling the snapshot (see :func:`pair_rows`).
     """
     require_columns(base, [*keys, version], "snapshot")
     require_columns(inc, [*keys, version], "increment")
     check_same_layout(base, inc)
     if presence_col is not None:
         require_columns(base, [presence_col], "snapshot")
-    p = pair_rows(base, inc, keys)
+    p = pair_rows(base, inc, keys, broadcast_keys_up_to=broadcast_keys_up_to)
     take_inc = _take_increment(p, base, version, on_tie, precision, on_error, presence_col)
     chosen = p.with_increment.withColumn("__snapfold_take_inc", take_inc)
     pick = F.col("__snapfold_take_inc")

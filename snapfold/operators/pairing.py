@@ -8,16 +8,20 @@ Plan shape, chosen for skewed change data:
 
 * Rows with a NULL key part cannot pair, so they bypass the join entirely
   instead of all hashing into one shuffle partition.
-* Pairs and unpaired increment rows come from ``increment LEFT JOIN snapshot``.
-  Adaptive execution can split a hot increment key across tasks in a left
-  outer join (it cannot in a full outer join).
-* Unpaired snapshot rows come from ``snapshot LEFT ANTI JOIN keys(increment)``,
-  where the increment keys are first reduced with a partially aggregated
-  ``distinct``, so a hot key arrives as one row. Both joins hash the snapshot
-  on the same key, so Spark reuses that one exchange.
-
-The snapshot side of both joins is the same plan, which lets a snapshot
-bucketed on the key skip its shuffle entirely.
+* The increment's keys are reduced with a partially aggregated ``distinct``,
+  so a hot key arrives as one row, and counted.
+* If there are at most ``broadcast_keys_up_to`` of them, the key set is
+  broadcast: unpaired snapshot rows come from ``snapshot LEFT ANTI JOIN keys``
+  and the rows that can pair from ``snapshot LEFT SEMI JOIN keys``, so a huge
+  snapshot meeting a small increment is never shuffled. Beyond that bound,
+  the anti join hashes the snapshot on the key and the pairing join reuses
+  that exchange.
+* Pairs and unpaired increment rows come from ``increment LEFT JOIN`` those
+  snapshot rows, a join between two shuffled sides. Adaptive execution can
+  split a hot increment key across tasks in a left outer join (it cannot in
+  a full outer join).
+
+A snapshot bucketed on the key skips its shuffle in every case.
 """
 
 from __future__ import annotations
@@ -72,8 +76,13 @@ def pair_rows(
     inc_keys: Sequence[str] | None = None,
     base_prefix: str = BASE_PREFIX,
     inc_prefix: str = INC_PREFIX,
+    broadcast_keys_up_to: int = 1_000_000,
 ) -> Pairing:
-    """Pair ``base`` and ``inc`` rows whose keys are all equal (see module docs)."""
+    """Pair ``base`` and ``inc`` rows whose keys are all equal (see module docs).
+
+    Counts the increment's distinct keys first (one pass over its key
+    columns) to choose between the broadcast and the shuffled plan.
+    """
     inc_keys = list(inc_keys) if inc_keys is not None else list(base_keys)
     if not base_keys or len(base_keys) != len(inc_keys):
         raise ValueError("pairing needs the same, non-zero number of keys on both sides")
@@ -88,14 +97,18 @@ def pair_rows(
     inc_key_set = (
         inc.filter(~inc_null).select([col(k).alias(n) for k, n in zip(inc_keys, key_names, strict=True)]).distinct()
     )
-    # The same snapshot plan (non-NULL keys, every column) feeds both joins, so Spark
-    # shuffles it once and reuses the exchange; presence is read from its key.
     base_ok = base.filter(~base_null)
-    unmatched = base_ok.join(
-        inc_key_set,
-        _all_equal([col(k) for k in base_keys], [col(n) for n in key_names]),
-        "left_anti",
-    )
+    in_keys = _all_equal([col(k) for k in base_keys], [col(n) for n in key_names])
+    if inc_key_set.limit(broadcast_keys_up_to + 1).count() <= broadcast_keys_up_to:
+        # A key set of proven size is broadcast: the snapshot streams through both joins
+        # unshuffled, and only its rows that can pair are shuffled for the pairing join.
+        keys = F.broadcast(inc_key_set)
+        unmatched = base_ok.join(keys, in_keys, "left_anti")
+        candidates = base_ok.join(keys, in_keys, "left_semi")
+    else:
+        # Both joins hash the whole snapshot on the key, sharing one exchange.
+        unmatched = base_ok.join(inc_key_set, in_keys, "left_anti")
+        candidates = base_ok
     base_only = base.filter(base_null).unionAll(unmatched)
 
     left = prefix_columns(inc, inc_prefix)
@@ -103,7 +116,7 @@ def pair_rows(
     if clash:
         raise ValueError(f"snapshot columns {clash} clash with prefixed increment columns")
     condition = _all_equal([col(inc_prefix + k) for k in inc_keys], [col(k) for k in base_keys])
-    joined = left.join(base_ok, condition, "left")
+    joined = left.join(candidates, condition, "left")
     with_increment = joined.select(
         *[col(c).alias(base_prefix + c) for c in base.columns],
         *[col(inc_prefix + c) for c in inc.columns],

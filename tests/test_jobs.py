@@ -22,17 +22,23 @@ def final_plan(df) -> str:
     return plan.split("== Initial Plan ==")[0]
 
 
-def test_merge_plan_shuffles_the_snapshot_once_and_runs_no_python(spark, sf_dir):
+@pytest.mark.parametrize("bound", [1_000_000, 0])
+def test_merge_plan_shuffles_the_snapshot_at_most_once_and_runs_no_python(spark, sf_dir, bound):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         base, inc = T.snapshot_and_increment(spark, sf_dir)
-        plan = final_plan(merge_latest(base, inc))
+        plan = final_plan(merge_latest(base, inc, broadcast_keys_up_to=bound))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "ReusedExchange" in plan
     for slow in ("BatchEvalPython", "ArrowEvalPython", "ExistingRDD", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert slow not in plan
-    assert plan.count("Exchange hashpartitioning") - plan.count("ReusedExchange") <= 3
+    assert "ReusedExchange" in plan
+    if bound:
+        # The counted key set is broadcast; the snapshot scan feeds both joins unshuffled.
+        assert plan.count("BroadcastHashJoin") == 2
+        assert plan.count("Exchange hashpartitioning") == 3
+    else:
+        assert plan.count("Exchange hashpartitioning") - plan.count("ReusedExchange") <= 3
 
 
 def test_scans_prune_columns_and_push_filters(spark, sf_dir):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from snapfold.operators.latest import latest_per_key
@@ -36,7 +37,8 @@ def _skewed(spark):
     return base, spark.createDataFrame(hot + rest, schema)
 
 
-def test_hot_increment_key_is_split_across_tasks(spark):
+@pytest.mark.parametrize("bound", [1_000_000, 0])
+def test_hot_increment_key_is_split_across_tasks(spark, bound):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -48,7 +50,7 @@ def test_hot_increment_key_is_split_across_tasks(spark):
         spark.conf.set(k, v)
     try:
         base, inc = _skewed(spark)
-        merged = merge_latest(base, inc)
+        merged = merge_latest(base, inc, broadcast_keys_up_to=bound)
         rows = merged.collect()
         plan = merged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     finally:
