@@ -36,7 +36,7 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 400, gram: int = 32) -> D
     keyed = repeats.with_row_key(docs)
     runs = repeats.repeated_runs(keyed, w)
     spans = repeats.spans_of(_repeated_anywhere(keyed, runs, w))
-    return keyed.join(spans, repeats.ROW, "left").mapInArrow(_cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    return ta.pack(keyed).join(spans, repeats.ROW, "left").mapInArrow(_cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
 def _repeated_anywhere(keyed: DataFrame, runs: DataFrame, w: repeats.Windows) -> DataFrame:
@@ -44,17 +44,18 @@ def _repeated_anywhere(keyed: DataFrame, runs: DataFrame, w: repeats.Windows) ->
     contexts = runs.groupBy("anchor", "context").agg(F.count("*").alias("copies"), F.min(repeats.ROW).alias("stands_for"))
     varied = contexts.groupBy("anchor").agg((F.count("*") > 1).alias("varied"))
     contexts = contexts.join(varied, "anchor").checkpoint()
-    runs = runs.join(contexts, ["anchor", "context"])
-    whole = runs.filter("copies > 1").select(repeats.ROW, F.col("lo").alias("start"), (F.col("hi") + w.size).alias("end"))
+    runs = runs.join(contexts, ["anchor", "context"]).filter(f"copies > 1 OR varied")
+    runs = repeats.stored(runs.select(repeats.ROW, "doc_id", "lo", "hi", (F.col("copies") > 1).alias("whole"), F.expr(f"varied AND stands_for = {repeats.ROW}").alias("open")))
+    whole = runs.filter("whole").select(repeats.ROW, F.col("lo").alias("start"), (F.col("hi") + w.size).alias("end"))
     # one document with each context stands for it: do other contexts share some of its windows?
-    windows = repeats.extend_runs(keyed, runs.filter(f"varied AND stands_for = {repeats.ROW}"), w).checkpoint()
+    windows = repeats.extend_runs(keyed, runs.filter("open"), w)
     twice = windows.groupBy("window").count().filter("count > 1").select("window").checkpoint()
     part = windows.join(twice, "window")
     return whole.unionAll(part.select(repeats.ROW, F.col("at").alias("start"), (F.col("at") + w.size).alias("end")))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in ta.slices(batches):
+    for batch in ta.unpack(batches):
         data, offsets = ta.text_bytes(batch.column("text"))
         gone = ta.covered(offsets, batch.column("spans"))
         begins = gone.copy()

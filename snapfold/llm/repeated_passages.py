@@ -37,7 +37,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 50, gram: int = 8) ->
     keyed = repeats.with_row_key(docs)
     seeds = repeats.repeated_runs(keyed, w)
     spans = repeats.spans_of(_repeats_of_earlier(keyed, seeds, w))
-    return keyed.join(spans, repeats.ROW, "left").mapInArrow(_cut, "doc_id long, kept_text string, n_words long, n_removed long")
+    return ta.pack(keyed).join(spans, repeats.ROW, "left").mapInArrow(_cut, "doc_id long, kept_text string, n_words long, n_removed long")
 
 
 def _repeats_of_earlier(keyed: DataFrame, seeds: DataFrame, w: repeats.Windows) -> DataFrame:
@@ -45,10 +45,11 @@ def _repeats_of_earlier(keyed: DataFrame, seeds: DataFrame, w: repeats.Windows)
     owners = seeds.groupBy("anchor", "context").agg(F.min("doc_id").alias("owner"))
     varied = owners.groupBy("anchor").agg((F.count("*") > 1).alias("varied"))
     owners = owners.join(varied, "anchor").checkpoint()
-    seeds = seeds.join(owners, ["anchor", "context"])
-    whole = seeds.filter("owner < doc_id").select(repeats.ROW, F.col("lo").alias("start"), (F.col("hi") + w.size).alias("end"))
+    seeds = seeds.join(owners, ["anchor", "context"]).filter("owner < doc_id OR varied AND owner = doc_id")
+    seeds = repeats.stored(seeds.select(repeats.ROW, "doc_id", "lo", "hi", (F.col("owner") < F.col("doc_id")).alias("whole")))
+    whole = seeds.filter("whole").select(repeats.ROW, F.col("lo").alias("start"), (F.col("hi") + w.size).alias("end"))
     # the first document with a context stands for it: does a still earlier one share some of its windows?
-    windows = repeats.extend_runs(keyed, seeds.filter("varied AND owner = doc_id"), w).checkpoint()
+    windows = repeats.extend_runs(keyed, seeds.filter("NOT whole"), w)
     first = windows.groupBy("window").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
     first = first.filter("owner < last").select("window", "owner").checkpoint()
     part = windows.join(first, "window").filter("owner < doc_id")
@@ -56,7 +57,7 @@ def _repeats_of_earlier(keyed: DataFrame, seeds: DataFrame, w: repeats.Windows)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in ta.slices(batches):
+    for batch in ta.unpack(batches):
         texts = ta.text_bytes(batch.column("text"))
         words = ta.split_words(texts)
         gone = ta.covered(words.first, batch.column("spans"))

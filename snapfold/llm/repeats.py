@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapfold.llm import text_arrays as ta
+from snapfold.settings import new_work_dir
 
 ROW = "row_key"
 SPANS = "array<struct<start:int,end:int>>"
@@ -86,6 +87,13 @@ def list_runs(keyed: DataFrame, w: Windows) -> DataFrame:
     return keyed.mapInArrow(run, f"{ROW} long, doc_id long, anchor long, context long, lo int, hi int")
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """``table``, written to the shared folder and read again: it cuts lineage as a checkpoint does, in a fraction of the space."""
+    path = new_work_dir(table.sparkSession, "repeats")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def repeated_runs(keyed: DataFrame, w: Windows) -> DataFrame:
     """The runs whose anchor occurs at least twice in the corpus.
 
@@ -94,7 +102,7 @@ def repeated_runs(keyed: DataFrame, w: Windows) -> DataFrame:
     """
     runs = list_runs(keyed, w)
     anchors = runs.groupBy("anchor").count().filter("count > 1").select("anchor").checkpoint()
-    return runs.join(anchors, "anchor").checkpoint()
+    return stored(runs.join(anchors, "anchor"))
 
 
 def extend_runs(keyed: DataFrame, runs: DataFrame, w: Windows) -> DataFrame:
@@ -102,7 +110,7 @@ def extend_runs(keyed: DataFrame, runs: DataFrame, w: Windows) -> DataFrame:
     wanted = runs.groupBy(ROW).agg(F.collect_list(F.struct(F.col("lo").alias("start"), (F.col("hi") + 1).alias("end"))).alias("runs"))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ta.slices(batches, w.max_bytes):
+        for batch in ta.unpack(batches, w.max_bytes):
             h, first = w.units(ta.text_bytes(batch.column("text")))
             at = np.flatnonzero(ta.covered(first, batch.column("runs")))
             row = np.searchsorted(first, at, side="right") - 1
@@ -112,7 +120,7 @@ def extend_runs(keyed: DataFrame, runs: DataFrame, w: Windows) -> DataFrame:
                 ["window", ROW, "doc_id", "at"],
             )
 
-    return keyed.join(wanted, ROW).mapInArrow(extend, f"window long, {ROW} long, doc_id long, at int")
+    return stored(ta.pack(keyed).join(wanted, ROW).mapInArrow(extend, f"window long, {ROW} long, doc_id long, at int"))
 
 
 def spans_of(removed: DataFrame) -> DataFrame:

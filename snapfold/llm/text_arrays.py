@@ -16,6 +16,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -55,6 +57,35 @@ def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 2 << 20, column:
             at = until
 
 
+def pack(docs: DataFrame) -> DataFrame:
+    """``docs`` with its text compressed: text halves in size where a join must move it, which the shuffle's codec can't do."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = zstandard.ZstdCompressor(level=1)
+        for batch in slices(batches):
+            data, offsets = text_bytes(batch.column("text"))
+            view = memoryview(data)
+            small = pa.array([codec.compress(view[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.binary())
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", small)
+
+    schema = ", ".join(f"`{name}` {'binary' if name == 'text' else kind}" for name, kind in docs.dtypes)
+    return docs.mapInArrow(run, schema)
+
+
+def unpack(batches: Iterator[pa.RecordBatch], max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """Rows of a packed table with their texts, in batches of about ``max_bytes`` of text."""
+    codec = zstandard.ZstdDecompressor()
+    for batch in batches:
+        packed = batch.column("text").to_pylist()
+        total = np.cumsum([0, *(zstandard.frame_content_size(p) for p in packed)])
+        at = 0
+        while at < len(packed):
+            until = max(at + 1, int(np.searchsorted(total, total[at] + max_bytes, side="right")) - 1)
+            texts = pa.array([codec.decompress(p) if len(p) else b"" for p in packed[at:until]], pa.large_binary()).cast(pa.large_string())
+            yield batch.slice(at, until - at).set_column(batch.schema.get_field_index("text"), "text", texts)
+            at = until
+
+
 def text_bytes(column: pa.Array) -> Texts:
     column = column.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
