@@ -2,10 +2,16 @@
 
 A byte goes if a string of ``size`` bytes covers it that also starts anywhere
 else, in the same document or another; occurrences may overlap, and matches
-never cross documents. Texts are read as UTF-8. Sorting all suffixes would
-move every byte's suffix between machines. Here the sorted keys are those of
-the few suffixes that start a run of windows (see ``repeats``); only where their
-contexts differ are the suffixes in between compared as well.
+never cross documents. Texts are read as UTF-8.
+
+Moving every byte's suffix between machines would take many times the corpus.
+Sorted are only suffixes that can matter: those at anchors (see ``repeats``)
+that occur twice. Spark samples splitters and deals the suffixes out in ranges
+of their leading bytes' fingerprint, each with the text around its anchor; each
+range sorts the strings of ``size`` bytes in its texts locally and compares
+neighbours. Equal strings have equal anchors, so none are parted by a range's
+boundary. An anchor with very many different surroundings doesn't go to one
+task: its strings are dealt out one by one.
 
 Null and empty texts have no bytes; a repeated row counts as another document,
 with or without doc_id. Only the columns doc_id and text are read.
@@ -26,32 +32,86 @@ from snapfold.settings import ensure_checkpoint_dir
 from snapfold.sources.parquet import read_table
 
 
-def remove_repeated_bytes(docs: DataFrame, size: int = 400, gram: int = 32) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, size: int = 400, gram: int = 32, in_one_task: int = 20_000) -> DataFrame:
     """doc_id, kept (the bytes left), n_bytes, n_removed and n_spans (maximal removed runs) of every row of ``docs``.
 
-    ``gram`` is the length of an anchor in bytes; it changes the cost, never the result.
+    ``gram`` is the length of an anchor in bytes, and ``in_one_task`` the most
+    surroundings of an anchor that one task compares; both change the cost,
+    never the result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     w = repeats.Windows(size, gram, repeats.byte_units, max_bytes=1 << 19)
     keyed = repeats.with_row_key(docs)
     runs = repeats.repeated_runs(keyed, w)
-    spans = repeats.spans_of(_repeated_anywhere(keyed, runs, w))
+    spans = repeats.spans_of(_repeated_anywhere(keyed, runs, w, in_one_task))
     return ta.pack(keyed).join(spans, repeats.ROW, "left").mapInArrow(_cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
-def _repeated_anywhere(keyed: DataFrame, runs: DataFrame, w: repeats.Windows) -> DataFrame:
+def _repeated_anywhere(keyed: DataFrame, runs: DataFrame, w: repeats.Windows, in_one_task: int) -> DataFrame:
     """Spans of bytes whose windows start at two or more places."""
     contexts = runs.groupBy("anchor", "context").agg(F.count("*").alias("copies"), F.min(repeats.ROW).alias("stands_for"))
-    varied = contexts.groupBy("anchor").agg((F.count("*") > 1).alias("varied"))
-    contexts = contexts.join(varied, "anchor").checkpoint()
-    runs = runs.join(contexts, ["anchor", "context"]).filter(f"copies > 1 OR varied")
-    runs = repeats.stored(runs.select(repeats.ROW, "doc_id", "lo", "hi", (F.col("copies") > 1).alias("whole"), F.expr(f"varied AND stands_for = {repeats.ROW}").alias("open")))
-    whole = runs.filter("whole").select(repeats.ROW, F.col("lo").alias("start"), (F.col("hi") + w.size).alias("end"))
+    contexts = contexts.join(contexts.groupBy("anchor").agg(F.count("*").alias("contexts")), "anchor").checkpoint()
+    runs = runs.join(contexts, ["anchor", "context"]).filter("copies > 1 OR contexts > 1")
+    stands = F.expr(f"contexts > 1 AND stands_for = {repeats.ROW}").alias("stands")
+    runs = repeats.stored(runs.select(repeats.ROW, "doc_id", "anchor", "lo", "hi", "copies", "contexts", stands))
+    whole = runs.filter("copies > 1").select(repeats.ROW, F.col("lo").alias("start"), (F.col("hi") + w.size).alias("end"))
     # one document with each context stands for it: do other contexts share some of its windows?
-    windows = repeats.extend_runs(keyed, runs.filter("open"), w)
+    near = _compare_surroundings(keyed, runs.filter(f"stands AND contexts <= {in_one_task}"), w)
+    windows = repeats.extend_runs(keyed, runs.filter(f"stands AND contexts > {in_one_task}"), w)
     twice = windows.groupBy("window").count().filter("count > 1").select("window").checkpoint()
-    part = windows.join(twice, "window")
-    return whole.unionAll(part.select(repeats.ROW, F.col("at").alias("start"), (F.col("at") + w.size).alias("end")))
+    far = windows.join(twice, "window").select(repeats.ROW, F.col("at").alias("start"), (F.col("at") + w.size).alias("end"))
+    return whole.unionAll(near).unionAll(far)
+
+
+def _compare_surroundings(keyed: DataFrame, runs: DataFrame, w: repeats.Windows) -> DataFrame:
+    """For each run, the span of its windows that another run of the same anchor has too.
+
+    All windows of a run hold its anchor, so those repeated cover one span.
+    """
+    wanted = runs.groupBy(repeats.ROW).agg(F.collect_list(F.struct("anchor", "lo", "hi")).alias("runs"))
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in ta.unpack(batches):
+            data, offsets = ta.text_bytes(batch.column("text"))
+            flat, row = batch.column("runs").flatten(), batch.column("runs").value_parent_indices().to_numpy()
+            start, end = (offsets[row] + flat.field(name).to_numpy() for name in ("lo", "hi"))
+            view = memoryview(data)
+            around = pa.array([view[a:b] for a, b in zip(start, end + w.size, strict=True)], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [flat.field("anchor"), batch.column(repeats.ROW).take(pa.array(row)), flat.field("lo"), around], ["anchor", repeats.ROW, "lo", "around"]
+            )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []  # the last anchor's rows so far; its others may follow
+        for batch in batches:
+            for part in (batch.slice(at, 1000) for at in range(0, batch.num_rows, 1000)):
+                anchors = part.column("anchor").to_numpy()
+                begun = int(np.searchsorted(anchors, anchors[-1]))
+                if held and (begun or held[-1].column("anchor")[0].as_py() != anchors[0]):
+                    yield _shared_windows(pa.Table.from_batches([*held, part.slice(0, begun)]), w)
+                    held = []
+                elif begun:
+                    yield _shared_windows(pa.Table.from_batches([part.slice(0, begun)]), w)
+                held.append(part.slice(begun))
+        if held:
+            yield _shared_windows(pa.Table.from_batches(held), w)
+
+    around = ta.pack(keyed).join(wanted, repeats.ROW).mapInArrow(cut_out, f"anchor long, {repeats.ROW} long, lo int, around binary")
+    return around.repartitionByRange("anchor").sortWithinPartitions("anchor").mapInArrow(compare, f"{repeats.ROW} long, start int, end int")
+
+
+def _shared_windows(rows: pa.Table, w: repeats.Windows) -> pa.RecordBatch:
+    around = rows.column("around").combine_chunks().cast(pa.large_binary())
+    offsets = np.frombuffer(around.buffers()[1], np.int64)[around.offset : around.offset + len(around) + 1]
+    data = np.frombuffer(around.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+    start, row = ta.whole_windows(offsets - offsets[0], w.size)
+    _, which, count = np.unique(ta.window_hashes(ta.hash_bytes(data), w.size)[start], return_inverse=True, return_counts=True)
+    twice = count[which] > 1
+    row, at = row[twice], (start - (offsets - offsets[0])[row])[twice]
+    first, last = np.flatnonzero(np.diff(row, prepend=-1)), np.flatnonzero(np.diff(row, append=-1))
+    lo = rows.column("lo").to_numpy()[row[first]]
+    keys = rows.column(repeats.ROW).to_numpy()[row[first]]
+    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array((lo + at[first]).astype(np.int32)), pa.array((lo + at[last] + w.size).astype(np.int32))], [repeats.ROW, "start", "end"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

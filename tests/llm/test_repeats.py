@@ -61,8 +61,10 @@ def test_passages_match_brute_force(documents, prose):
 
 def test_bytes_match_brute_force(documents, prose):
     rows = rows_with_repeats(prose)
-    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_bytes(documents(rows), 40, 5).collect()]
-    assert sorted(got, key=repr) == bytes_by_force(rows, 40)
+    for in_one_task in (1000, 3):  # both ways of comparing an anchor's surroundings
+        cut = remove_repeated_bytes(documents(rows), 40, 5, in_one_task)
+        got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in cut.collect()]
+        assert sorted(got, key=repr) == bytes_by_force(rows, 40)
 
 
 def test_no_rows(documents):
