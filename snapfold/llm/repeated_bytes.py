@@ -20,6 +20,7 @@ with or without doc_id. Only the columns doc_id and text are read.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from snapfold.settings import ensure_checkpoint_dir
 from snapfold.sources.parquet import read_table
 
 
-def remove_repeated_bytes(docs: DataFrame, size: int = 400, gram: int = 32, in_one_task: int = 20_000) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, size: int = 400, gram: int = 32, in_one_task: int = 10_000) -> DataFrame:
     """doc_id, kept (the bytes left), n_bytes, n_removed and n_spans (maximal removed runs) of every row of ``docs``.
 
     ``gram`` is the length of an anchor in bytes, and ``in_one_task`` the most
@@ -82,36 +83,57 @@ def _compare_surroundings(keyed: DataFrame, runs: DataFrame, w: repeats.Windows)
             )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []  # the last anchor's rows so far; its others may follow
+        held: list[_Windows] = []  # the last anchor's windows so far; others may follow
         for batch in batches:
-            for part in (batch.slice(at, 1000) for at in range(0, batch.num_rows, 1000)):
+            for part in (batch.slice(at, 500) for at in range(0, batch.num_rows, 500)):
                 anchors = part.column("anchor").to_numpy()
-                begun = int(np.searchsorted(anchors, anchors[-1]))
-                if held and (begun or held[-1].column("anchor")[0].as_py() != anchors[0]):
-                    yield _shared_windows(pa.Table.from_batches([*held, part.slice(0, begun)]), w)
+                begun = int(np.searchsorted(anchors, anchors[-1])) if not held or anchors[-1] != held[-1].anchor else 0
+                if begun or held and anchors[-1] != held[-1].anchor:
+                    yield _shared_windows([*held, _windows(part.slice(0, begun), w)])
                     held = []
-                elif begun:
-                    yield _shared_windows(pa.Table.from_batches([part.slice(0, begun)]), w)
-                held.append(part.slice(begun))
+                held.append(_windows(part.slice(begun), w))
         if held:
-            yield _shared_windows(pa.Table.from_batches(held), w)
+            yield _shared_windows(held)
 
     around = ta.pack(keyed).join(wanted, repeats.ROW).mapInArrow(cut_out, f"anchor long, {repeats.ROW} long, lo int, around binary")
     return around.repartitionByRange("anchor").sortWithinPartitions("anchor").mapInArrow(compare, f"{repeats.ROW} long, start int, end int")
 
 
-def _shared_windows(rows: pa.Table, w: repeats.Windows) -> pa.RecordBatch:
-    around = rows.column("around").combine_chunks().cast(pa.large_binary())
-    offsets = np.frombuffer(around.buffers()[1], np.int64)[around.offset : around.offset + len(around) + 1]
-    data = np.frombuffer(around.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-    start, row = ta.whole_windows(offsets - offsets[0], w.size)
-    _, which, count = np.unique(ta.window_hashes(ta.hash_bytes(data), w.size)[start], return_inverse=True, return_counts=True)
-    twice = count[which] > 1
-    row, at = row[twice], (start - (offsets - offsets[0])[row])[twice]
-    first, last = np.flatnonzero(np.diff(row, prepend=-1)), np.flatnonzero(np.diff(row, append=-1))
-    lo = rows.column("lo").to_numpy()[row[first]]
-    keys = rows.column(repeats.ROW).to_numpy()[row[first]]
-    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array((lo + at[first]).astype(np.int32)), pa.array((lo + at[last] + w.size).astype(np.int32))], [repeats.ROW, "start", "end"])
+class _Windows(NamedTuple):
+    """The windows of some runs: ``window`` fingerprints, each with its run's number and place in its document."""
+
+    anchor: int
+    row_key: np.ndarray
+    window: np.ndarray
+    run: np.ndarray
+    at: np.ndarray
+    size: int
+
+
+def _windows(rows: pa.RecordBatch, w: repeats.Windows) -> _Windows:
+    around = rows.column("around").cast(pa.large_binary())
+    offsets = np.frombuffer(around.buffers()[1], np.int64)[around.offset : around.offset + len(around) + 1] if len(around) else np.zeros(1, np.int64)
+    data = np.frombuffer(around.buffers()[2], np.uint8)[offsets[0] : offsets[-1]] if len(around) else np.zeros(0, np.uint8)
+    offsets = offsets - offsets[0]
+    start, run = ta.whole_windows(offsets, w.size)
+    window = ta.window_hashes(ta.hash_bytes(data), w.size)[start] if len(start) else np.zeros(0, np.uint64)
+    at = (start - offsets[run] + rows.column("lo").to_numpy()[run]).astype(np.int32)
+    return _Windows(rows.column("anchor")[-1].as_py() if len(around) else 0, rows.column(repeats.ROW).to_numpy(), window, run.astype(np.int32), at, w.size)
+
+
+def _shared_windows(parts: list[_Windows]) -> pa.RecordBatch:
+    """Sort all windows, compare neighbours, and give the span of each run's windows that have an equal one."""
+    window = np.concatenate([p.window for p in parts])
+    order = np.argsort(window, kind="stable")
+    equal = np.diff(window[order]) == 0
+    twice = np.zeros(len(window), bool)
+    twice[order[1:][equal]] = twice[order[:-1][equal]] = True
+    before = np.cumsum([0, *(len(p.row_key) for p in parts)])
+    run = np.concatenate([p.run + b for p, b in zip(parts, before, strict=False)])[twice]
+    at = np.concatenate([p.at for p in parts])[twice]
+    first, last = np.flatnonzero(np.diff(run, prepend=-1)), np.flatnonzero(np.diff(run, append=-1))
+    keys = np.concatenate([p.row_key for p in parts])[run[first]]
+    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(at[first]), pa.array(at[last] + np.int32(parts[0].size))], [repeats.ROW, "start", "end"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
