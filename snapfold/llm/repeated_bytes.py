@@ -72,7 +72,7 @@ def _compare_surroundings(keyed: DataFrame, runs: DataFrame, w: repeats.Windows)
     wanted = runs.groupBy(repeats.ROW).agg(F.collect_list(F.struct("anchor", "lo", "hi")).alias("runs"))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ta.unpack(batches):
+        for batch in ta.unpack(batches, 1 << 19):
             data, offsets = ta.text_bytes(batch.column("text"))
             flat, row = batch.column("runs").flatten(), batch.column("runs").value_parent_indices().to_numpy()
             start, end = (offsets[row] + flat.field(name).to_numpy() for name in ("lo", "hi"))
@@ -137,7 +137,7 @@ def _shared_windows(parts: list[_Windows]) -> pa.RecordBatch:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in ta.unpack(batches):
+    for batch in ta.unpack(batches, 1 << 19):
         data, offsets = ta.text_bytes(batch.column("text"))
         gone = ta.covered(offsets, batch.column("spans"))
         begins = gone.copy()
