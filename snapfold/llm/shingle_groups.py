@@ -15,6 +15,9 @@ not all be listed.
    range of set sizes. A node opens another group only if they share a shingle
    there and the sizes allow a link; it is then compared with that group's
    members that have the shingle.
+4. Where a shingle lies in so many groups that this would list all pairs of a
+   crowd, the crowd is dealt out in blocks, and a task compares two blocks by
+   multiplying their matrix of shingles, returning only links that connect.
 
 Comparisons read the whole texts and are exact. Null and empty texts, and those
 without words, link with nothing. A text of fewer words is one shingle. Rows
@@ -139,8 +142,67 @@ def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataF
     return joined.select("a", "b", "text", "text_b").mapInArrow(run, "a long, b long").checkpoint()
 
 
-def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
-    """doc_id, n_shingles and component_id (the smallest doc_id reachable by links, its own included) of every row."""
+def _shared_counts(shingle: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+    """How many shingles each two of the rows share."""
+    order = np.argsort(shingle, kind="stable")
+    new = np.diff(shingle[order], prepend=shingle[order[:1]] + np.uint64(1)) != 0
+    column, often = np.cumsum(new) - 1, np.bincount(np.cumsum(new) - 1)
+    row, often = row[order], often[column]
+    shared = np.zeros((rows, rows), np.float32)
+    few = np.flatnonzero((often > 1) & (often < 16))
+    for step in range(1, 15):  # shingles of a few rows: their pairs, one by one
+        at = few[:-step][column[few[:-step]] == column[few[step:]]]
+        np.add.at(shared, (row[at], row[at + step]), 1)
+    shared += shared.T
+    many = often >= 16
+    _, dense = np.unique(column[many], return_inverse=True)
+    for begin in range(0, int(dense.max(initial=-1)) + 1, 2048):  # the others: a dense matrix
+        part = (dense >= begin) & (dense < begin + 2048)
+        matrix = np.zeros((rows, 2048), np.float32)
+        matrix[row[many][part], dense[part] - begin] = 1
+        shared += matrix @ matrix.T
+    return shared
+
+
+def _links_in_crowds(members: DataFrame, texts: DataFrame, size: int, percent: int, block_rows: int) -> DataFrame:
+    """Links (a, b) that connect whatever links among nodes with a shingle in common; no task gets more than two blocks."""
+    first = members.groupBy("token").agg(F.min("node").alias("b")).checkpoint()
+    crowds = connected_components(members.select("node"), members.join(first, "token").select(F.col("node").alias("a"), "b"))
+    crowds = crowds.join(members.select("node", "n").distinct(), "node").withColumnRenamed("component", "crowd").checkpoint()
+    blocks = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("n") / 1_000_000)).cast("int")
+    dealt = crowds.join(crowds.groupBy("crowd").agg(blocks.alias("blocks")), "crowd")
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("node", "crowd", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        node, parts, before = [], [], 0
+        for batch in ta.unpack(iter(rows.select(["node", "text"]).to_batches())):
+            shingle, begin = shingle_sets(batch.column("text"), size)
+            parts.append((shingle, np.repeat(np.arange(batch.num_rows), np.diff(begin)) + before))
+            node.append(batch.column("node").to_numpy())
+            before += batch.num_rows
+        node, shingle, row = np.concatenate(node), np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+        n, shared = np.bincount(row, minlength=len(node)).astype(np.float32), _shared_counts(shingle, row, len(node))
+        np.fill_diagonal(shared, n)
+        linked = 100 * shared >= percent * (n[:, None] + n[None, :] - shared)
+        label = np.arange(len(node), dtype=np.int32)
+        while True:
+            least = np.where(linked, label[None, :], np.int32(len(node))).min(1)
+            least = least[least]
+            if (least == label).all():
+                return pa.table({"a": node[label != np.arange(len(node))], "b": node[label[label != np.arange(len(node))]]})
+            label = least
+
+    return dealt.join(texts, "node").groupBy("crowd", "i", "j").applyInArrow(compare, "a long, b long").checkpoint()
+
+
+def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 75, pairs_listed: int = 5_000, block_rows: int = 1_000) -> DataFrame:
+    """doc_id, n_shingles and component_id (the smallest doc_id reachable by links, its own included) of every row.
+
+    ``pairs_listed`` is how many pairs of a node and a group one shingle may lead
+    to before its nodes are compared in blocks of ``block_rows``; neither
+    changes the result.
+    """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = stored(_sketches(docs, size))
@@ -154,13 +216,17 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 75) ->
     groups = connected_components(rare.select("node"), links).checkpoint()
 
     members = stored(rare.join(groups, "node"))
-    matrix = members.groupBy("token", "component").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    matrix = members.groupBy("token", "component").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.count("*").alias("size"))
     matrix = matrix.withColumnRenamed("component", "group").checkpoint()
+    spread = matrix.groupBy("token").agg(F.count("*").alias("groups"), F.sum("size").alias("size")).filter("groups > 1")
+    spread = spread.select("token", (F.col("groups") * F.col("size") > pairs_listed).alias("crowded")).checkpoint()
+    members = stored(members.join(spread, "token"))
+    crowded, members = members.filter("crowded"), members.filter("NOT crowded")
     fits = (F.col("component") != F.col("group")) & (F.col("n") * 100 >= F.col("least") * percent) & (F.col("most") * 100 >= F.col("n") * percent)
     opened = members.join(matrix, "token").filter(fits).select("token", "group", F.col("node").alias("a"), F.col("n").alias("n_a"))
     inside = members.select("token", F.col("component").alias("group"), F.col("node").alias("b"), F.col("n").alias("n_b"))
     pairs = opened.join(inside, ["token", "group"]).filter("a < b").filter(_sizes_allow(F.col("n_a"), F.col("n_b"), percent)).select("a", "b").distinct()
-    more = _links(pairs, texts, size, percent)
+    more = _links(pairs, texts, size, percent).unionAll(_links_in_crowds(crowded, texts, size, percent, block_rows))
     of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
     between = more.join(of("a"), "a").join(of("b"), "b").select(F.col("a_group").alias("a"), F.col("b_group").alias("b"))
     merged = connected_components(groups.select(F.col("component").alias("node")), between)

@@ -165,7 +165,7 @@ def read_archives(files: DataFrame, folder: str, chunk_bytes: int = 1 << 20, wit
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
-    return files.filter("records > 0").select("file").repartition("file").mapInArrow(run, CHUNKS)
+    return files.filter("records > 0").select("file").repartition(max(1, files.count())).mapInArrow(run, CHUNKS)  # a task for each archive
 
 
 def pages_archived(spark: SparkSession, data_dir: str) -> DataFrame:

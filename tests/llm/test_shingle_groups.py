@@ -49,8 +49,10 @@ def test_components_match_brute_force(documents, prose):
     chain = prose(120, 1003).split()
     rows += [(500 + i, " ".join(chain[3 * i : 3 * i + 60])) for i in range(15)]  # each links with its neighbours only
     rows += [(600, None), (601, ""), (602, " \n"), (603, "One two"), (604, "one\ttwo"), (605, "one"), (0, rows[0][1]), (None, rows[210][1]), (606, "na " * 90), (607, "na " * 9)]
-    got = sg.near_duplicate_groups(documents(rows)).collect()
-    assert sorted(((x.doc_id, x.n_shingles, x.component_id) for x in got), key=repr) == by_force(rows)
+    want = by_force(rows)
+    for pairs_listed in (5_000, 0):  # with and without comparing in blocks
+        got = sg.near_duplicate_groups(documents(rows), pairs_listed=pairs_listed, block_rows=40).collect()
+        assert sorted(((x.doc_id, x.n_shingles, x.component_id) for x in got), key=repr) == want
 
 
 def test_no_rows(documents):
