@@ -50,13 +50,14 @@ def parse_month_first_timestamp(value: Column | str) -> Column:
 
 def utc_date(value: Column | str) -> Column:
     """The UTC calendar date of an instant."""
-    days = F.floor(F.unix_micros(_as_column(value)) / F.lit(_MICROS_PER_DAY))
-    return F.date_from_unix_date(days.cast("int"))
+    micros = F.unix_micros(_as_column(value))
+    start = micros - F.pmod(micros, F.lit(_MICROS_PER_DAY))  # a whole number of days, which division keeps exact
+    return F.date_from_unix_date((start / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
 def _truncate(value: Column | str, unit_micros: int) -> Column:
     micros = F.unix_micros(_as_column(value))
-    return F.timestamp_micros(F.floor(micros / F.lit(unit_micros)) * F.lit(unit_micros))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(unit_micros)))
 
 
 def utc_hour_start(value: Column | str) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql.types import DecimalType, StructType
 
 from snapfold.functions.text import col
 from snapfold.operators.columns import SchemaMismatchError
+from snapfold.sources import storage
 
 
 def scan_table_as_view(spark: SparkSession, table: str, view: str) -> DataFrame:
@@ -84,13 +85,13 @@ def append_once(
 ) -> bool:
     """Append ``df`` to ``table`` at most once per ``run_id``, across stops and restarts.
 
-    A small ledger table ``<table>__runs`` records, per run, how many data
-    files the table had before the append ('started') and the end of the run
-    ('committed'). Spark's commit protocol makes each append all-or-nothing,
-    so on restart a started run whose table gained files since is known to
-    have landed and is only marked committed; otherwise it is appended again.
-    A committed run is not appended again. Returns True when this call
-    appended rows. Assumes a single writer per table.
+    The rows are first written to a folder beside the table. Once that is
+    complete, a small ledger table ``<table>__runs`` records it as 'staged';
+    then its files are moved into the table one by one, under the names they
+    have, and the run is recorded as 'committed'. A stop before 'staged' leaves
+    the table unchanged; after it, a restart moves the files that are still
+    missing. Returns True when this call appended rows. Assumes a single
+    writer per table and an unpartitioned Parquet table.
     """
     spark = df.sparkSession
     ledger = f"{table}__runs"
@@ -98,29 +99,31 @@ def append_once(
         spark, ledger, StructType.fromJson({"type": "struct", "fields": [
             {"name": "run_id", "type": "string", "nullable": False, "metadata": {}},
             {"name": "phase", "type": "string", "nullable": False, "metadata": {}},
-            {"name": "files_before", "type": "long", "nullable": True, "metadata": {}},
+            {"name": "staged_at", "type": "string", "nullable": True, "metadata": {}},
         ]})
     )
     spark.catalog.refreshTable(ledger)
-    spark.catalog.refreshTable(table)
     runs = spark.table(ledger).filter(F.col("run_id") == run_id)
-    phases = {r["phase"]: r["files_before"] for r in runs.select("phase", "files_before").collect()}
+    phases = {r["phase"]: r["staged_at"] for r in runs.select("phase", "staged_at").collect()}
     if "committed" in phases:
         return False
-    current = len(spark.table(table).inputFiles())
-    if "started" in phases and current > (phases["started"] or 0):
-        spark.createDataFrame([(run_id, "committed", None)], spark.table(ledger).schema).write.insertInto(ledger)
-        return False
-    if "started" not in phases:
-        spark.createDataFrame([(run_id, "started", current)], spark.table(ledger).schema).write.insertInto(
-            ledger
-        )
-    if interrupt is not None:
-        interrupt("started")
-    insert_into_table(df, table)
-    if interrupt is not None:
-        interrupt("appended")
-    spark.createDataFrame([(run_id, "committed", None)], spark.table(ledger).schema).write.insertInto(ledger)
+    tell = interrupt or (lambda step: None)
+    record = lambda phase, at: spark.createDataFrame([(run_id, phase, at)], spark.table(ledger).schema).write.insertInto(ledger)
+    location = table_location(spark, table).rstrip("/")
+    staged_at = phases.get("staged")
+    if staged_at is None:
+        tell("started")
+        staged_at = f"{location}__staged/{uuid.uuid4().hex}"
+        fit_to_table(df, spark.table(table).schema).write.parquet(staged_at)
+        record("staged", staged_at)
+        tell("staged")
+    for name in storage.list_names(spark, staged_at):
+        if name.startswith("part-"):
+            storage.rename(spark, f"{staged_at}/{name}", f"{location}/{name}")
+            tell("moved")
+    spark.catalog.refreshTable(table)
+    tell("appended")
+    record("committed", None)
     return True
 
 

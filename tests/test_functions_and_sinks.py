@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from snapfold.functions.timestamps import utc_date, utc_hour_start
 from snapfold.functions.keys import composite_key
 from snapfold.functions.timestamps import parse_month_first_timestamp
 from snapfold.operators.columns import SchemaMismatchError, conform_schema, prefix_columns, slice_columns
@@ -134,7 +135,13 @@ def test_two_place_append_rounds_and_rejects_overflow(spark):
         catalog.insert_into_table(swapped, table)
 
 
-@pytest.mark.parametrize("stop_at", [None, "started", "appended"])
+def test_utc_days_and_hours_stay_whole_at_the_ends_of_time(spark):
+    rows = spark.sql("SELECT timestamp_micros(253402300799999999) AS t UNION ALL SELECT timestamp_micros(-1)")
+    got = rows.select(utc_date("t").cast("string").alias("d"), F.unix_micros(utc_hour_start("t")).alias("h")).collect()
+    assert {(r.d, r.h) for r in got} == {("9999-12-31", 253402297200000000), ("1969-12-31", -3600000000)}
+
+
+@pytest.mark.parametrize("stop_at", [None, "started", "staged", "moved", "appended"])
 def test_append_once_survives_a_stop_anywhere(spark, stop_at):
     db = f"t_{os.getpid()}_{int(datetime.now().timestamp() * 1e6)}"
     spark.sql(f"CREATE DATABASE {db} LOCATION '{tempfile.mkdtemp(prefix='snapfold-db-')}'")
