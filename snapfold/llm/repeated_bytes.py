@@ -33,7 +33,7 @@ from snapfold.settings import ensure_checkpoint_dir
 from snapfold.sources.parquet import read_table
 
 
-def remove_repeated_bytes(docs: DataFrame, size: int = 400, gram: int = 32, in_one_task: int = 10_000) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, size: int = 400, gram: int = 32, in_one_task: int = 4_000) -> DataFrame:
     """doc_id, kept (the bytes left), n_bytes, n_removed and n_spans (maximal removed runs) of every row of ``docs``.
 
     ``gram`` is the length of an anchor in bytes, and ``in_one_task`` the most
@@ -85,7 +85,7 @@ def _compare_surroundings(keyed: DataFrame, runs: DataFrame, w: repeats.Windows)
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[_Windows] = []  # the last anchor's windows so far; others may follow
         for batch in batches:
-            for part in (batch.slice(at, 500) for at in range(0, batch.num_rows, 500)):
+            for part in (batch.slice(at, 250) for at in range(0, batch.num_rows, 250)):
                 anchors = part.column("anchor").to_numpy()
                 begun = int(np.searchsorted(anchors, anchors[-1])) if not held or anchors[-1] != held[-1].anchor else 0
                 if begun or held and anchors[-1] != held[-1].anchor:
