@@ -41,6 +41,7 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 400, gram: int = 32, in_o
     never the result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    ta.hand_over_small_batches(docs.sparkSession)
     w = repeats.Windows(size, gram, repeats.byte_units, max_bytes=1 << 19)
     keyed = repeats.with_row_key(docs)
     runs = repeats.repeated_runs(keyed, w)

@@ -204,6 +204,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 75, pai
     changes the result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    ta.hand_over_small_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = stored(_sketches(docs, size))
     rare = _rare_shingles(sketches.filter("n > 0"), percent)

@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -29,6 +29,16 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 _HALF = np.uint64(32)
 
 
+def hand_over_small_batches(spark: SparkSession, max_bytes: int = 4 << 20) -> None:
+    """Let Spark hand ``max_bytes`` of text to Python at once, unless the session has a limit of its own.
+
+    Spark's default of 64 MB is held several times over, by the executor and by each of its Python workers.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, str(max_bytes))
+
+
 class Texts(NamedTuple):
     """Row i's text is ``data[offsets[i]:offsets[i + 1]]`` (UTF-8; a null text is empty)."""
 
