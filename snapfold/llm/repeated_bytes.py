@@ -77,8 +77,8 @@ def _compare_surroundings(keyed: DataFrame, runs: DataFrame, w: repeats.Windows)
             data, offsets = ta.text_bytes(batch.column("text"))
             flat, row = batch.column("runs").flatten(), batch.column("runs").value_parent_indices().to_numpy()
             start, end = (offsets[row] + flat.field(name).to_numpy() for name in ("lo", "hi"))
-            view = memoryview(data)
-            around = pa.array([view[a:b] for a, b in zip(start, end + w.size, strict=True)], pa.binary())
+            whole = data.tobytes()  # of memory views, Arrow would never let go
+            around = pa.array([whole[a:b] for a, b in zip(start, end + w.size, strict=True)], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [flat.field("anchor"), batch.column(repeats.ROW).take(pa.array(row)), flat.field("lo"), around], ["anchor", repeats.ROW, "lo", "around"]
             )
