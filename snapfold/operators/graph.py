@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapfold.operators.joins import shuffled_apart
 from snapfold.settings import ensure_checkpoint_dir
 
 HI, LO = "hi", "lo"
@@ -39,7 +40,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every strictly larger neighbour of u to the smallest node of u's neighbourhood."""
     d = _both_directions(edges)
     m = d.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    out = d.filter(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    out = d.filter(F.col("v") > F.col("u")).join(shuffled_apart(m), "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     return _canonical(out)
 
 
@@ -47,7 +48,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
     smaller = edges.select(F.col(HI).alias("u"), F.col(LO).alias("v"))
     m = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    spokes = smaller.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    spokes = smaller.join(shuffled_apart(m), "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     centres = m.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return _canonical(spokes.unionAll(centres))
 

@@ -6,6 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def shuffled_apart(df: DataFrame) -> DataFrame:
+    """``df``, an aggregate by the key of a following join, in a layout of its own.
+
+    Rows fresh from an aggregation already lie by key, so the join would take
+    them as they are, and adaptive execution could not split a hot key of the
+    other side. Moving the (reduced) rows once more makes both sides shuffles.
+    """
+    return df.hint("rebalance")
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
 

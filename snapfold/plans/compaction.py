@@ -50,15 +50,19 @@ def next_snapshot(
     on_tie: str = "base",
     precision: str = "microsecond",
     key_encoding: str | None = None,
+    presence_col: str | None = None,
 ) -> DataFrame:
-    """The merged snapshot (not written). ``key_encoding`` pairs on one composite text key."""
+    """The merged snapshot (not written). ``key_encoding`` pairs on one composite text key.
+
+    A row whose ``presence_col`` is blank counts as absent beside one where it isn't.
+    """
     _validate_inputs(base, inc, keys, version)
     if key_encoding is None:
-        return merge_latest(base, inc, keys, version, on_tie=on_tie, precision=precision)
+        return merge_latest(base, inc, keys, version, on_tie=on_tie, precision=precision, presence_col=presence_col)
     k = composite_key(keys, key_encoding)
     merged = merge_latest(
         base.withColumn(COMPOSITE_KEY, k), inc.withColumn(COMPOSITE_KEY, k), [COMPOSITE_KEY], version,
-        on_tie=on_tie, precision=precision,
+        on_tie=on_tie, precision=precision, presence_col=presence_col,
     )
     return merged.drop(COMPOSITE_KEY)
 
@@ -74,6 +78,7 @@ def compact_snapshot(
     on_tie: str = "base",
     precision: str = "microsecond",
     key_encoding: str | None = None,
+    presence_col: str | None = None,
     partition_by: Sequence[str] = (),
     interrupt: Callable[[str], None] | None = None,
 ) -> str:
@@ -83,7 +88,7 @@ def compact_snapshot(
     types differ from the snapshot's, if the run folder is already complete,
     or if the run folder would hold an input. Returns the run folder.
     """
-    merged = next_snapshot(base, inc, keys, version, on_tie, precision, key_encoding)
+    merged = next_snapshot(base, inc, keys, version, on_tie, precision, key_encoding, presence_col)
     return sink_parquet_snapshot(
         merged, root, run_id, inputs=[base, inc], partition_by=partition_by, interrupt=interrupt
     )
@@ -119,7 +124,7 @@ def reconcile_snapshot(
             inputs=[base, inc],
             interrupt=interrupt,
         )
-    return path, full_outer_join(base, inc, keys, inc_keys)
+    return path, joined
 
 
 def _read_run(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -152,6 +157,14 @@ def compact_job_natural_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_run(spark, path, base)
 
 
+def compact_job_blank_marker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next full snapshot matched on the natural key, where a row with a blank hash_key never displaces a good one."""
+    base, inc = T.snapshot_and_increment(spark, data_dir)
+    folder = new_work_dir(spark, "compact_blank_marker")
+    path = compact_snapshot(spark, base, inc, folder, keys=T.NATURAL_KEY, presence_col=T.HASH_KEY)
+    return _read_run(spark, path, base)
+
+
 def compact_job_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next snapshot matched on one JSON text key of the natural-key parts (NULL parts pair)."""
     base, inc = T.snapshot_and_increment(spark, data_dir)

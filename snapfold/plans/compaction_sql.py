@@ -83,3 +83,11 @@ SLICE_INCREMENT_SIDE_SQL = "SELECT i.* FROM consumer_delta i LEFT JOIN consumer_
 
 # Increment rows in the snapshot's column order.
 CONFORM_INCREMENT_SCHEMA_SQL = f"SELECT {', '.join(SNAPSHOT_COLUMNS)} FROM consumer_delta"
+
+# The next snapshot on the natural key, rows with a blank hash_key counting as absent.
+_BLANK = r"coalesce(regexp_full_match({side}.hash_key, '[\x00-\x20]*'), TRUE)"
+_BASE_BLANK, _INC_BLANK = _BLANK.format(side="b"), _BLANK.format(side="i")
+COMPACT_JOB_BLANK_MARKER_SQL = _merge_sql(
+    _ON_NATURAL_KEY,
+    f"CASE WHEN {_BASE_BLANK} <> {_INC_BLANK} THEN {_BASE_BLANK} ELSE {_LATER} END",
+)

@@ -265,13 +265,13 @@ def feed_orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records the feed changes but the snapshot does not hold, with their change counts."""
     feed = T.changes(spark, data_dir)
     held = T.snapshot(spark, data_dir).select(T.HASH_KEY).filter(col(T.HASH_KEY).isNotNull()).distinct()
-    orphans = feed.join(held, T.HASH_KEY, "left_anti")
-    per = orphans.groupBy(T.HASH_KEY).agg(
+    per = feed.groupBy(T.HASH_KEY).agg(
         F.max_by(F.struct("src_cd", "cnsm_id"), col(T.CHANGE_ID)).alias("last"),
         F.count_distinct(T.CHANGE_ID).alias("change_count"),
         F.min(T.VERSION).alias("first_cdc_ts"),
-    )
-    return per.select(T.HASH_KEY, "last.src_cd", "last.cnsm_id", "change_count", "first_cdc_ts")
+    )  # one row per key before the join, so that a hot key costs it no more than any other
+    orphans = per.join(held, T.HASH_KEY, "left_anti")
+    return orphans.select(T.HASH_KEY, "last.src_cd", "last.cnsm_id", "change_count", "first_cdc_ts")
 
 
 def update_lag_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 100_000) -> DataFrame:

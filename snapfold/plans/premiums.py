@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampType
 
 from snapfold.functions.text import col
+from snapfold.operators.joins import shuffled_apart
 from snapfold.plans import tables as T
 from snapfold.settings import new_database
 from snapfold.sources import catalog
@@ -134,4 +135,4 @@ def orphan_premium_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     postings = T.read_table(spark, data_dir, T.PREMIUM_TXN)
     base, inc = T.snapshot_and_increment(spark, data_dir)
     known = base.select("cnsm_id").unionAll(inc.select("cnsm_id")).filter(col("cnsm_id").isNotNull()).distinct()
-    return postings.join(known, "cnsm_id", "left_anti").select(*[col(c) for c in postings.columns])
+    return postings.join(shuffled_apart(known), "cnsm_id", "left_anti").select(*[col(c) for c in postings.columns])

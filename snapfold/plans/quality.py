@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from snapfold.functions.keys import composite_key
 from snapfold.functions.text import col, is_blank
+from snapfold.operators.joins import broadcast_if_small
 from snapfold.operators.latest import drop_exact_duplicates, latest_per_key
 from snapfold.plans import tables as T
 
@@ -98,8 +99,10 @@ def duplicate_key_report(df: DataFrame, with_versions: bool = False) -> DataFram
     aggs = [F.count(F.lit(1)).alias("row_count"), F.count_distinct(whole_row).alias("distinct_rows")]
     if with_versions:
         aggs.append(F.count_distinct(col(T.VERSION)).alias("distinct_versions"))
-    keyed = df.filter(col(T.HASH_KEY).isNotNull()).groupBy(T.HASH_KEY).agg(*aggs)
-    return keyed.filter(F.col("row_count") > 1)
+    keyed = df.filter(col(T.HASH_KEY).isNotNull())
+    # Keys alone are counted first; whole rows are compared only for those that repeat.
+    repeated = keyed.groupBy(T.HASH_KEY).count().filter("count > 1").select(T.HASH_KEY)
+    return keyed.join(broadcast_if_small(repeated), T.HASH_KEY, "left_semi").groupBy(T.HASH_KEY).agg(*aggs)
 
 
 def duplicate_keys_base(spark: SparkSession, data_dir: str) -> DataFrame:

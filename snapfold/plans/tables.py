@@ -13,6 +13,8 @@ CHANGES = "consumer_changes"
 SOURCE_SYSTEMS = "source_systems"
 MATCH_REVIEWS = "match_reviews"
 PREMIUM_TXN = "premium_txn"
+OPERATIONS = "consumer_ops"
+STORED_FILES = "stored_files"
 
 HASH_KEY = "hash_key"
 VERSION = "cdc_ts"
@@ -44,5 +46,9 @@ def landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LANDING)
 
 
+def operations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, OPERATIONS)
+
+
 def changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CHANGES)

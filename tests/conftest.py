@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 TABLES = (
     "consumer_base", "consumer_delta", "consumer_landing", "consumer_changes", "source_systems",
-    "match_reviews", "premium_txn", "orders", "lineitem",
+    "match_reviews", "premium_txn", "consumer_ops", "stored_files", "orders", "lineitem",
 )
 
 

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from snapfold.operators.joins import shuffled_apart
 from snapfold.operators.latest import latest_per_key
 from snapfold.operators.layout import persisted, repartition_by_key
 from snapfold.operators.merge import merge_latest
@@ -61,6 +62,30 @@ def test_hot_increment_key_is_split_across_tasks(spark, bound):
     assert sum(1 for r in rows if r["hash_key"] == "hot" and r["payload"] != "b") == 40000 - 40000 // 7 - 1
 
 
+@pytest.mark.parametrize("how", ["inner", "left_anti"])
+def test_hot_key_is_split_when_joined_with_an_aggregate(spark, how):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        base, inc = _skewed(spark)
+        joined = inc.join(shuffled_apart(base.select("hash_key").distinct()), "hash_key", how)
+        rows = len(joined.collect())
+        plan = joined._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
+    assert "skew=true" in plan
+    assert rows == (41000 if how == "inner" else 0)
+
+
 def test_latest_per_key_combines_map_side(spark):
     base, inc = _skewed(spark)
     latest = latest_per_key(inc, ["hash_key"], [F.col("cdc_ts"), F.col("payload")])
