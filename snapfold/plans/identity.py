@@ -11,6 +11,7 @@ from snapfold.operators.joins import broadcast_if_small
 from snapfold.operators.latest import latest_per_key
 from snapfold.operators.similarity import similar_pairs, trigrams
 from snapfold.plans import tables as T
+from snapfold.settings import ensure_checkpoint_dir
 
 NAME_SIMILARITY = 0.6
 
@@ -113,14 +114,14 @@ def full_names(records: DataFrame) -> DataFrame:
 
 def fuzzy_name_matches(spark: SparkSession, data_dir: str, threshold: float = NAME_SIMILARITY) -> DataFrame:
     """Consumer pairs born the same day whose full names differ but have 3-gram Jaccard >= threshold."""
-    names = full_names(T.snapshot(spark, data_dir)).withColumn("rec", F.struct("cnsm_id", "full_nm"))
-    pairs = similar_pairs(names, "brth_dt", "full_nm", "rec", threshold)
-    differ = pairs.filter(
-        (F.col("rec_a.cnsm_id") != F.col("rec_b.cnsm_id")) & (F.col("txt_a") != F.col("txt_b"))
-    )
-    return differ.groupBy(
-        F.col("rec_a.cnsm_id").alias("cnsm_id_a"), F.col("rec_b.cnsm_id").alias("cnsm_id_b")
-    ).agg(F.max("similarity").alias("similarity"))
+    names = full_names(T.snapshot(spark, data_dir))
+    # Names are compared once, however many consumers share them.
+    pairs = similar_pairs(names.select("brth_dt", "full_nm").distinct(), "brth_dt", "full_nm", "full_nm", threshold)
+    for side in ("a", "b"):
+        owners = names.select("brth_dt", F.col("full_nm").alias(f"full_nm_{side}"), F.col("cnsm_id").alias(side))
+        pairs = pairs.join(owners, ["brth_dt", f"full_nm_{side}"])
+    return pairs.filter("a <> b").groupBy(F.least("a", "b").alias("cnsm_id_a"), F.greatest("a", "b").alias("cnsm_id_b")).agg(
+        F.max("similarity").alias("similarity"))
 
 
 def latest_verdicts(reviews: DataFrame) -> DataFrame:
@@ -247,5 +248,8 @@ def match_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         "hash_key_a", "hash_key_b", col("match_flg").alias("label"),
         (col("review_id") % 5 == 0).alias("held_out"),
     )
-    scored = score_pairs(pair_features(verdicts, record_attributes(base, inc)))
+    ensure_checkpoint_dir(spark)
+    reviewed = verdicts.select(F.explode(F.array("hash_key_a", "hash_key_b")).alias(T.HASH_KEY)).distinct()
+    attributes = record_attributes(*(df.join(reviewed, T.HASH_KEY, "left_semi") for df in (base, inc)))
+    scored = score_pairs(pair_features(verdicts, attributes).checkpoint())  # read by fitting and by scoring
     return scored.select("hash_key_a", "hash_key_b", "match_prob", col("label").cast("int"), "held_out")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampType
 
 from snapfold.functions.text import col
+from snapfold.operators.history import with_max_before
 from snapfold.operators.joins import shuffled_apart
 from snapfold.plans import tables as T
 from snapfold.settings import new_database
@@ -38,6 +39,14 @@ SELECT txn_id, cnsm_id, src_cd, txn_ts, txn_typ_cd,
 FROM premium_txn
 """
 
+# Reference SQL (DuckDB): every posting with the record version current at its time.
+POSTINGS_WITH_RECORD_VERSION_SQL = """
+SELECT p.txn_id, p.cnsm_id, p.src_cd, p.txn_ts, p.txn_typ_cd, p.prem_amt, c.change_seq, c.hash_key, c.cdc_ts, c.mbr_sts_cd
+FROM (SELECT DISTINCT ON (txn_id) * FROM premium_txn) p
+LEFT JOIN consumer_changes c ON c.cnsm_id = p.cnsm_id AND c.src_cd = p.src_cd AND c.cdc_ts <= p.txn_ts
+QUALIFY row_number() OVER (PARTITION BY p.txn_id ORDER BY c.cdc_ts DESC NULLS LAST, c.change_seq DESC) = 1
+"""
+
 # Reference SQL (DuckDB): amounts that lose digits in the two-place copy.
 PREMIUM_ROUNDING_AUDIT_SQL = """
 SELECT txn_id, 'prem_amt' AS column_name, prem_amt AS original_amt,
@@ -136,3 +145,27 @@ def orphan_premium_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     base, inc = T.snapshot_and_increment(spark, data_dir)
     known = base.select("cnsm_id").unionAll(inc.select("cnsm_id")).filter(col("cnsm_id").isNotNull()).distinct()
     return postings.join(shuffled_apart(known), "cnsm_id", "left_anti").select(*[col(c) for c in postings.columns])
+
+
+def with_record_version(postings: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each posting with the latest change of its consumer and source at or before its time (NULLs if none).
+
+    Postings and changes form one timeline per consumer and source, along which
+    the latest version is carried forward in chunks of time, so neither a busy
+    consumer nor a long history is joined pair by pair.
+    """
+    of = F.when(col("cnsm_id").isNotNull() & col("src_cd").isNotNull(), F.struct("cnsm_id", "src_cd")).alias("of")
+    version = F.struct(col(T.VERSION), col(T.CHANGE_ID), col(T.HASH_KEY), col("mbr_sts_cd"))
+    columns = ("txn_id", "cnsm_id", "src_cd", "txn_ts", "txn_typ_cd", "prem_amt")
+    made = changes.select(of, col(T.VERSION).alias("at"), F.struct(F.lit(0).alias("kind"), col(T.CHANGE_ID).alias("id")).alias("event"),
+                          version.alias("version")).filter("of IS NOT NULL AND at IS NOT NULL")
+    posted = postings.select(of, col("txn_ts").alias("at"), F.struct(F.lit(1).alias("kind"), col("txn_id").alias("id")).alias("event"),
+                             F.struct(*columns).alias("posting"))
+    timeline = made.unionByName(posted, allowMissingColumns=True)
+    found = with_max_before(timeline, "of", ["at", "event"], "version", "current", distinct_on="event")
+    return found.filter("event.kind = 1").select("posting.*", *[F.col(f"current.{c}") for c in (T.CHANGE_ID, T.HASH_KEY, T.VERSION, "mbr_sts_cd")])
+
+
+def postings_with_record_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every premium posting with the version of the consumer's record that was current when it was posted."""
+    return with_record_version(T.read_table(spark, data_dir, T.PREMIUM_TXN), T.changes(spark, data_dir))
