@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import tempfile
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -14,6 +15,7 @@ from snapfold.operators.merge import merge_latest
 from snapfold.plans import compaction
 from snapfold.plans import tables as T
 from snapfold.sources.runs import InputOverwriteError, RunExistsError
+from tests.compare import norm
 
 
 def final_plan(df) -> str:
@@ -140,10 +142,17 @@ def test_upsert_matches_a_python_rebuild(spark, sf_dir):
         else:
             expected.append(r)
     expected += [v for k, v in latest.items() if k not in seen]
-    got = sorted((r["hash_key"] or "", str(r["cdc_ts"])) for r in result.collect())
+    rows = result.collect()
+    got = sorted((r["hash_key"] or "", str(r["cdc_ts"])) for r in rows)
     want = sorted((r["hash_key"] or "", str(r["cdc_ts"])) for r in expected)
     assert got == want
 
+    # Whole rows, but for keys with different increment rows of one version: any of those may win.
+    versions = Counter((r["hash_key"], r["cdc_ts"]) for r in inc.distinct().collect())
+    tied = {key for (key, _), n in versions.items() if n > 1}
+    whole = lambda found: Counter(tuple(norm(r[c]) for c in base.columns) for r in found if r["hash_key"] not in tied)
+    assert whole(rows) == whole(expected)
+
 
 def test_bucketed_snapshot_lets_the_next_merge_shuffle_only_the_increment(spark, sf_dir):
     table = compaction.bucketed_snapshot_table(spark, sf_dir)
