@@ -7,11 +7,13 @@ words that the token follows, and that with a share for unknown tokens, which
 count as one type. Discounts depend on whether a count is 1, 2 or more (Chen
 and Goodman, 1999).
 
-Spark counts tokens and pairs. The model is written to the shared folder as
-arrays of sorted fingerprints with their values, cut into shards by the
-fingerprint's leading bits. Workers map the files into memory, so that those on
-one machine share their pages and read only those they need. Pairs seen once
-are counted but not stored: their mass goes to the shorter history.
+Every pair is stored, also those seen once, which are most of them. Spark deals
+out the pairs by the leading bits of their fingerprints, and a task counts one
+such shard and writes it to the shared folder as arrays: sorted fingerprints
+with their counts, and sorted fingerprints alone for pairs seen once. A pair's
+probability follows from its count, the discounts and how often its history
+occurs, so it isn't stored. Workers map the files into memory, so that those on
+one machine share their pages and read only those they need.
 
 Null and empty texts consist of the end token. Without any training text every
 token is unknown and has probability 1.
@@ -32,7 +34,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapfold.llm import text_arrays as ta
-from snapfold.settings import ensure_checkpoint_dir, new_work_dir
+from snapfold.llm.repeats import stored
+from snapfold.settings import new_work_dir
 from snapfold.sources.parquet import read_table
 from snapfold.sources.storage import make_dirs
 
@@ -65,26 +68,55 @@ class Model:
     train_tokens: int
     types: int
     unknown: float  # probability of an unknown token when the history tells nothing
+    discounts: tuple[float, float, float]  # of pairs seen once, twice and more often
 
 
-def _count(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Counts of tokens, and of pairs with their two tokens."""
+SEEN = ("seen_1", "seen_2", "seen_3", "seen_4", "seen_more")  # how many pairs a history begins that occur so often
+OF_WORD = ("n", "follows", "out", *SEEN)
 
-    def one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ta.slices(batches):
-            token, n = np.unique(tokens(batch.column("text"))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([ta.signed(token), pa.array(n)], ["token", "n"])
 
-    def two(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pairs(docs: DataFrame, bits: int) -> DataFrame:
+    """The pairs of ``docs`` with their counts, packed as one row for each shard and slice of text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.slices(batches, 8 << 20):
             h, first = tokens(batch.column("text"))
             before = earlier(h, first)
-            _, at, n = np.unique(pair_keys(before, h), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([ta.signed(before[at]), ta.signed(h[at]), pa.array(n)], ["before", "token", "n"])
+            key, at, n = np.unique(pair_keys(before, h), return_index=True, return_counts=True)
+            shard, before, token = _shard(key, bits), before[at], h[at]
+            order = np.lexsort((before, shard))  # equal histories side by side compress well
+            shard, before, token, n = shard[order], before[order], token[order], n[order].astype(np.uint32)
+            cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=-1))
+            packed = ([values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)] for values in (before, token, n))
+            yield pa.RecordBatch.from_arrays([pa.array(shard[cuts[:-1]].astype(np.int32)), *(pa.array(p, pa.binary()) for p in packed)], ["shard", "before", "token", "n"])
+
+    return docs.select("text").mapInArrow(run, "shard int, before binary, token binary, n binary")
+
+
+def _count(pairs: DataFrame, folder: str, bits: int) -> DataFrame:
+    """Write every shard's pairs to ``folder``; returns what each shard adds to the counts of its words (``OF_WORD``)."""
+    for part in ("often", "once"):
+        make_dirs(pairs.sparkSession, f"{folder}/{part}")
 
-    texts = docs.select("text")
-    return (texts.mapInArrow(one, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")),
-            texts.mapInArrow(two, "before long, token long, n long").groupBy("before", "token").agg(F.sum("n").alias("n")))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [[], [], []]
+        for batch in batches:
+            for part, name, kind in zip(parts, ("before", "token", "n"), ("u8", "u8", "u4"), strict=True):
+                part += [np.frombuffer(x, kind) for x in batch.column(name).to_pylist()]
+        if parts[0]:
+            before, token, n = (np.concatenate(part) for part in parts)
+            key, at, which = np.unique(pair_keys(before, token), return_index=True, return_inverse=True)
+            n, before, token = np.bincount(which, n).astype(np.int64), before[at], token[at]
+            shard = int(_shard(key[:1], bits)[0])
+            _put(f"{folder}/often", shard, {"key": key[n > 1], "n": n[n > 1].astype(np.float64)})
+            _put(f"{folder}/once", shard, {"key": key[n == 1]})
+            word, which = np.unique(np.concatenate((token, before)), return_inverse=True)
+            ends, begins = which[: len(n)], which[len(n) :]
+            total = lambda of, weights=None: pa.array(np.bincount(of, weights, len(word)).astype(np.int64))
+            seen = [total(begins[np.minimum(n, len(SEEN)) == k]) for k in range(1, len(SEEN) + 1)]
+            yield pa.RecordBatch.from_arrays([ta.signed(word), total(ends, n), total(ends), total(begins, n), *seen], ["token", *OF_WORD])
+
+    return pairs.repartitionById(1 << bits, F.col("shard")).mapInArrow(run, "token long, " + ", ".join(f"{c} long" for c in OF_WORD))
 
 
 def _discounts(counts: dict[int, int]) -> tuple[float, float, float]:
@@ -95,70 +127,60 @@ def _discounts(counts: dict[int, int]) -> tuple[float, float, float]:
 
 
 def _discounted(n: str, d: tuple[float, float, float]) -> Column:
-    return F.col(n) - F.when(F.col(n) == 1, d[0]).when(F.col(n) == 2, d[1]).otherwise(d[2])
+    return F.col(n) - F.when(F.col(n) == 0, 0.0).when(F.col(n) == 1, d[0]).when(F.col(n) == 2, d[1]).otherwise(d[2])
 
 
 def train(docs: DataFrame, shard_rows: int = 4_000_000) -> Model:
-    """Count ``docs`` and write the model; a shard has about ``shard_rows`` entries."""
+    """Count ``docs`` and write the model; a shard has at most about ``shard_rows`` entries."""
     spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
     folder = new_work_dir(spark, "word-pairs")
-    unigrams, pairs = _count(docs)
-    pairs.write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    follows = pairs.groupBy("token").agg(F.count("*").alias("follows"))  # how many different tokens stand before it
-    unigrams = unigrams.join(follows, "token").checkpoint()
-    total = unigrams.agg(F.sum("n"), F.count("*"), F.sum("follows"), F.sum((F.col("n") == 1).cast("long"))).first()
-    train_tokens, types, distinct, once = (int(v or 0) for v in total)
-    few = lambda table, n: {r[n]: r["count"] for r in table.filter(F.col(n) <= 4).groupBy(n).count().collect()}  # four rows at most
-    d1, d2 = _discounts(few(unigrams, "follows")), _discounts(few(pairs, "n"))
-    lower = unigrams.withColumn("own", _discounted("follows", d1) / F.lit(float(max(distinct, 1))))
-    spare = 1 - float(lower.agg(F.sum("own")).first()[0] or 0.0)
+    size = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    bits = max(0, int(np.ceil(np.log2(max((size[0] or 0) / 6 + size[1], 1) / shard_rows))))  # a word and its space have about six bytes
+    words = stored(_count(_pairs(docs, bits), folder, bits))
+    words = stored(words.groupBy("token").agg(*(F.sum(c).alias(c) for c in OF_WORD)))
+    total = words.agg(F.sum("n"), F.sum((F.col("n") > 0).cast("long")), F.sum("follows"), F.sum((F.col("n") == 1).cast("long")), *(F.sum(c) for c in SEEN[:4])).first()
+    train_tokens, types, distinct, once, *seen = (int(v or 0) for v in total)
+    few = {r.follows: r["count"] for r in words.filter("follows BETWEEN 1 AND 4").groupBy("follows").count().collect()}  # four rows at most
+    d1, d2 = _discounts(few), _discounts(dict(enumerate(seen, 1)))
+    own = _discounted("follows", d1) / F.lit(float(max(distinct, 1)))
+    spare = 1 - float(words.agg(F.sum(own)).first()[0] or 0.0)
     unknown = min(max(once, 1) / train_tokens, spare) if train_tokens else 1.0  # as often as tokens seen once
-    lower = lower.withColumn("p", F.col("own") + F.lit((spare - unknown) / max(types, 1)))
-    kept = pairs.filter("n > 1").withColumn("own", _discounted("n", d2))
-    history = pairs.groupBy(F.col("before").alias("token")).agg(F.sum("n").alias("out"), F.sum(F.when(F.col("n") > 1, _discounted("n", d2))).alias("kept"))
-    history = history.select("token", "out", (1 - F.coalesce("kept", F.lit(0.0)) / F.col("out")).alias("rest"))
-    bits = max(0, int(np.ceil(np.log2(max(distinct, 1) / shard_rows))))
-    words = lower.select("token", "n", "p").join(history.select("token", "rest"), "token", "full")
-    _write(words.selectExpr("token AS key", "coalesce(n, 0L) AS n", "coalesce(p, 0D) AS p", "coalesce(rest, 1D) AS rest"), f"{folder}/words", bits)
-    both = kept.join(history.withColumnRenamed("token", "before"), "before").select("before", "token", (F.col("own") / F.col("out")).alias("p"))
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            before, token = (batch.column(c).to_numpy().view(np.uint64) for c in ("before", "token"))
-            yield pa.RecordBatch.from_arrays([ta.signed(pair_keys(before, token)), batch.column("p")], ["key", "p"])
+    p = F.when(F.col("n") > 0, own + F.lit((spare - unknown) / max(types, 1))).otherwise(0.0)
+    given = F.col(SEEN[0]) * d2[0] + F.col(SEEN[1]) * d2[1] + (F.col(SEEN[2]) + F.col(SEEN[3]) + F.col(SEEN[4])) * d2[2]  # what the discounts leave to the shorter history
+    rest = F.when(F.col("out") > 0, given / F.col("out")).otherwise(1.0)
+    _write(words.select(F.col("token").alias("key"), "n", p.alias("p"), "out", rest.alias("rest")), f"{folder}/words", bits)
+    return Model(folder, bits, train_tokens, types, unknown, d2)
 
-    _write(both.mapInArrow(keyed, "key long, p double"), f"{folder}/follow", bits)
-    return Model(folder, bits, train_tokens, types, unknown)
+
+def _put(folder: str, shard: int, arrays: dict[str, np.ndarray]) -> None:
+    """Write a shard's arrays, a file each; a task that is run again writes the same files anew."""
+    from pyarrow import fs
+
+    store, path = fs.FileSystem.from_uri(folder if urlparse(folder).scheme else f"file://{os.path.abspath(folder)}")
+    for name, values in arrays.items():
+        if len(values):
+            attempt = f"{path}/.{name}-{shard}-{os.getpid()}"
+            with store.open_output_stream(attempt) as out:
+                out.write(values.tobytes())
+            store.move(attempt, f"{path}/{name}-{shard}")
 
 
 def _write(table: DataFrame, folder: str, bits: int) -> None:
-    """Write one sorted array file for each shard and column; a task that is run again writes the same files anew."""
+    """Write one sorted array file for each shard and column."""
     names = [c for c in table.columns if c != "key"]
     make_dirs(table.sparkSession, folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs
-
         parts = [batch for batch in batches if batch.num_rows]
         if parts:
             rows = pa.Table.from_batches(parts)
             key = rows.column("key").to_numpy().view(np.uint64)
-            shard = _shard(key, bits)
-            store, path = fs.FileSystem.from_uri(folder if urlparse(folder).scheme else f"file://{os.path.abspath(folder)}")
-            for s in np.unique(shard):
-                at = np.flatnonzero(shard == s)
-                at = at[np.argsort(key[at])]
-                for name, values in [("key", key), *((n, rows.column(n).to_numpy().astype(np.float64)) for n in names)]:
-                    attempt = f"{path}/.{name}-{s}-{os.getpid()}"
-                    with store.open_output_stream(attempt) as out:
-                        out.write(values[at].tobytes())
-                    store.move(attempt, f"{path}/{name}-{s}")
+            order = np.argsort(key)
+            _put(folder, int(_shard(key[:1], bits)[0]), {"key": key[order]} | {n: rows.column(n).to_numpy().astype(np.float64)[order] for n in names})
         yield from ()
 
-    shard = F.shiftrightunsigned("key", 64 - bits) if bits else F.lit(0).cast("long")
-    table.repartition(1 << bits, shard).mapInArrow(run, "done long").count()
+    shard = F.shiftrightunsigned("key", 64 - bits).cast("int") if bits else F.lit(0)
+    table.repartitionById(1 << bits, shard).mapInArrow(run, "done long").count()
 
 
 def _shard(key: np.ndarray, bits: int) -> np.ndarray:
@@ -170,30 +192,39 @@ def _mapped(path: str, kind: str) -> np.ndarray:
     return np.memmap(path, kind, "r") if os.path.exists(path) else np.zeros(0, kind)
 
 
-def look_up(folder: str, bits: int, key: np.ndarray, names: tuple[str, ...], default: float = 0.0) -> list[np.ndarray]:
-    """The values of every key in the mapped arrays, or ``default``. ``key`` must be sorted."""
-    found = [np.full(len(key), default) for _ in names]
+def _hits(folder: str, bits: int, key: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each shard, which entries of ``key`` it has, and where. ``key`` must be sorted."""
     shard = _shard(key, bits)
     cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=-1)) if len(key) else []
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-        stored = _mapped(f"{folder}/key-{shard[a]}", "u8")
-        if len(stored):
-            at = np.minimum(np.searchsorted(stored, key[a:b]), len(stored) - 1)
-            hit = np.flatnonzero(stored[at] == key[a:b])
-            for out, name in zip(found, names, strict=True):
-                out[a + hit] = _mapped(f"{folder}/{name}-{shard[a]}", "f8")[at[hit]]
+        stored_keys = _mapped(f"{folder}/key-{shard[a]}", "u8")
+        if len(stored_keys):
+            at = np.minimum(np.searchsorted(stored_keys, key[a:b]), len(stored_keys) - 1)
+            hit = np.flatnonzero(stored_keys[at] == key[a:b])
+            yield int(shard[a]), a + hit, at[hit]
+
+
+def look_up(folder: str, bits: int, key: np.ndarray, names: tuple[str, ...]) -> list[np.ndarray]:
+    """The values of every key in the mapped arrays, or 0. ``key`` must be sorted."""
+    found = [np.zeros(len(key)) for _ in names]
+    for shard, hit, at in _hits(folder, bits, key):
+        for out, name in zip(found, names, strict=True):
+            out[hit] = _mapped(f"{folder}/{name}-{shard}", "f8")[at]
     return found
 
 
 def probabilities(model: Model, folder: str, before: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each token's count in training, and its probability after the token before it; ``folder`` is where the arrays can be mapped."""
     word, which = np.unique(np.concatenate((token, before)), return_inverse=True)
-    n, p, rest = look_up(f"{folder}/words", model.bits, word, ("n", "p", "rest"))
-    rest[n + rest == 0] = 1.0  # a history never seen tells nothing
-    count, own, rest = n[which[: len(token)]], p[which[: len(token)]], rest[which[len(token) :]]
+    n, p, out, rest = look_up(f"{folder}/words", model.bits, word, ("n", "p", "out", "rest"))
+    rest[out == 0] = 1.0  # a history never seen tells nothing
+    ends, begins = which[: len(token)], which[len(token) :]
     pair, which = np.unique(pair_keys(before, token), return_inverse=True)
-    follow = look_up(f"{folder}/follow", model.bits, pair, ("p",))[0][which]
-    return count, follow + rest * np.where(count > 0, own, model.unknown)
+    seen = look_up(f"{folder}/often", model.bits, pair, ("n",))[0]
+    for _, hit, _ in _hits(f"{folder}/once", model.bits, pair):
+        seen[hit] = 1.0
+    own = seen - np.array([0.0, *model.discounts])[np.minimum(seen, 3).astype(np.int64)]
+    return n[ends], own[which] / np.maximum(out[begins], 1.0) + rest[begins] * np.where(n[ends] > 0, p[ends], model.unknown)
 
 
 def with_scores(docs: DataFrame, model: Model) -> DataFrame:

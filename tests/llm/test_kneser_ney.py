@@ -41,6 +41,32 @@ def test_probabilities_sum_to_one(documents, prose):
         assert (p > 0).all() and p.sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("shard_rows", [4_000_000, 50])
+def test_pairs_seen_once_count(documents, prose, shard_rows):
+    texts = [prose(12, i) for i in range(25)] + ["solo ox", "solo ant"]
+    pairs = Counter(p for t in texts for p in zip(["<s>", *words(t)], words(t), strict=False))
+    follows, out, count = Counter(w for _, w in pairs), Counter(), Counter()
+    for (before, w), n in pairs.items():
+        out[before] += n
+        count[w] += n
+    discounts = lambda counts: (0, *kn._discounts(Counter(counts)))
+    d1, d2 = discounts(follows.values()), discounts(pairs.values())
+    own = {w: (n - d1[min(n, 3)]) / len(pairs) for w, n in follows.items()}
+    spare = 1 - sum(own.values())
+    unknown = min(max(sum(n == 1 for n in count.values()), 1) / sum(count.values()), spare)
+
+    def p(before, w):
+        n, lower = pairs[before, w], own[w] + (spare - unknown) / len(count) if w in own else unknown
+        rest = sum(d2[min(k, 3)] for (b, _), k in pairs.items() if b == before) / out[before] if out[before] else 1
+        return (n - d2[min(n, 3)]) / max(out[before], 1) + rest * lower
+
+    assert sum(n == 1 for n in pairs.values()) > 30
+    new = ["solo ox", "solo seal unseen owl", prose(12, 3), prose(12, 99)]
+    for row in kn.with_scores(documents(new), kn.train(documents(texts), shard_rows)).collect():
+        w = words(new[row.doc_id])
+        assert row.score == pytest.approx(sum(math.log10(p(*x)) for x in zip(["<s>", *w], w, strict=False)))
+
+
 def test_without_training_text(documents):
     got = kn.with_scores(documents(["a b"]), kn.train(documents([]))).first()
     assert (got.n_tokens, got.n_known, got.score) == (3, 0, 0.0)
