@@ -2,14 +2,16 @@
 
 Three patterns find known forms: assignments to names like ``password``, access
 keys that begin with ``AKIA``, and long hexadecimal strings. Other strings of 20
-characters or more that mix letters with digits are tested for randomness:
+characters or more with a letter are tested for randomness, also right after an
+equals sign, as in settings and URL queries:
 
 * chi-squared: does every sign of the string's inferred encoding (digits, hex,
   base 32, base 36 or base 64) occur about equally often?
 * runs: do signs from the alphabet's two halves alternate as chance has it?
 * serial correlation: is a sign's place in the alphabet independent of the last one's?
+* digits: if there is none, how often would a random string of this encoding and length lack them?
 
-The least of the three p-values, times three, says how well a string passes for
+The least of the four p-values, times four, says how well a string passes for
 random. Names, paths and other ordinary text fail. How low a p-value must be
 to dismiss a string is set for each encoding and length class by the
 Benjamini-Hochberg procedure over the whole corpus, so that at most the share
@@ -32,7 +34,7 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 # (kind, pattern, group that must have the least length, that length), in the order of equal starts. Runs of access
 # keys and hexadecimal signs can't hide a longer one, so their least length is part of the pattern.
 KNOWN = (("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]{14,}", 0, 18), ("hex", "[0-9a-f]{16,}", 0, 16))
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,200}[0-9])(?=[0-9+/_=-]{0,200}[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[0-9+/_=-]{0,200}[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}"
 DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 ALPHABETS = (("hex", "^[0-9a-f]+$", DIGITS + "abcdef"), ("HEX", "^[0-9A-F]+$", DIGITS + "ABCDEF"), ("base32", "^[A-Z2-7]+=*$", LOWER.upper() + "234567"),
              ("base36", "^[0-9a-z]+$", DIGITS + LOWER), ("base64", "", LOWER.upper() + LOWER + DIGITS + "+/"))
@@ -73,16 +75,18 @@ def encoding(value: Column) -> Column:
 
 
 def randomness(value: Column) -> Column:
-    """How well a string passes for random: three times the least p-value of the battery, at most 1."""
+    """How well a string passes for random: four times the least p-value of the battery, at most 1."""
     alphabet = F.lit(ALPHABETS[-1][2])
     for kind, _, signs in ALPHABETS[:-1]:
         alphabet = F.when(encoding(value) == kind, signs).otherwise(alphabet)
     signs = F.split(F.translate(F.regexp_replace(value, "=+$", ""), "-_", "+/"), "")
     places = lambda of: F.transform(signs, lambda sign: F.position(sign, of))
-    return _with(alphabet, lambda of: _with(places(of), lambda place: _battery(place, F.length(of).cast("double"))))
+    letters = lambda of: F.length(F.translate(of, DIGITS, "")) / F.length(of)
+    no_digit = lambda of, place: F.when(value.rlike("[0-9]"), 1.0).otherwise(F.pow(letters(of), F.size(place)))
+    return _with(alphabet, lambda of: _with(places(of), lambda place: _battery(place, F.length(of).cast("double"), no_digit(of, place))))
 
 
-def _battery(place: Column, size: Column) -> Column:
+def _battery(place: Column, size: Column, no_digit: Column) -> Column:
     n = F.size(place).cast("double")
     total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, v: a + v)
     squares = total(F.transform(F.array_distinct(place), lambda p: F.pow(F.size(F.filter(place, lambda q: q == p)).cast("double"), F.lit(2.0))))
@@ -95,7 +99,7 @@ def _battery(place: Column, size: Column) -> Column:
     mean = total(F.transform(place, lambda p: p.cast("double"))) / n
     spread = lambda mean: F.greatest(total(F.transform(place, lambda p: (p - mean) * (p - mean))), F.lit(1e-9))
     serial = lambda mean: (total(F.zip_with(before, after, lambda p, q: (p - mean) * (q - mean))) / spread(mean) + 1 / n) * F.sqrt(n)
-    return F.least(F.lit(1.0), 3 * F.least(_tail(uneven), 2 * _tail(F.abs(_with(_with(high, lambda h: 2 * h * (n - h)), alternating))), 2 * _tail(F.abs(_with(mean, serial)))))
+    return F.least(F.lit(1.0), 4 * F.least(no_digit, _tail(uneven), 2 * _tail(F.abs(_with(_with(high, lambda h: 2 * h * (n - h)), alternating))), 2 * _tail(F.abs(_with(mean, serial)))))
 
 
 def _length_class(value: Column) -> Column:
