@@ -50,10 +50,9 @@ def counts(column: pa.Array) -> dict[str, np.ndarray]:
     for step in range(3):
         in_repeat[repeated + step] = True
 
-    line_ends = np.unique(np.concatenate((np.flatnonzero(data == 0x0A), offsets[1:])))
-    line_ends = line_ends[line_ends > 0] if len(data) else line_ends[:0]
-    line_starts = np.concatenate(([0], line_ends[:-1])) if len(line_ends) else line_ends
-    line_starts = line_starts + (data[np.minimum(line_starts, len(data) - 1)] == 0x0A) * ~np.isin(line_starts, offsets) if len(data) else line_starts
+    newlines = np.flatnonzero(data == 0x0A)
+    line_starts = np.sort(np.concatenate((offsets[:-1], newlines + 1)))
+    line_ends = np.sort(np.concatenate((newlines, offsets[1:])))
     with_word = np.searchsorted(words.start, line_ends) > np.searchsorted(words.start, line_starts)
     line_starts, line_ends = line_starts[with_word], line_ends[with_word]
     line_row = np.searchsorted(offsets, line_starts, side="right") - 1

@@ -24,7 +24,7 @@ def counts_by_force(text):
 
 
 def test_counts_match_brute_force(prose):
-    texts = ["", None, "\n", "\n\na\n a\na\n", "a b c a b c a", "é#\r\n é#\n", "x\n", "x", "\nx", prose(80).replace(" fox ", "\n"), "<𝒳> & 100% $"]
+    texts = ["", None, "\n", "\n\na\n a\na\n", "a b c a b c a", "é#\r\n é#\n", "x\n", "x", "\nx", "\nfoo\nfoo", prose(80).replace(" fox ", "\n"), "<𝒳> & 100% $"]
     found = counts(pa.array(texts))
     for i, text in enumerate(texts):
         want = counts_by_force(text)
