@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapfold.llm import benchmark_overlap, quality_model, secret_scan, sequence_packing, shingle_groups
+from snapfold.llm.repeats import stored
 from snapfold.settings import new_work_dir
 from snapfold.sources.parquet import read_table
 
@@ -22,10 +23,20 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every group of near duplicates."""
-    groups = shingle_groups.near_duplicate_groups(docs)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
+    """Keep one row of every group of near duplicates, the one with the smallest doc_id.
+
+    Rows are told apart by a number of their own, as a doc_id can be missing or
+    repeated. It is stored with them, so that a task that runs again can't
+    number them anew. Texts without words group by doc_id alone.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = shingle_groups.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id", (F.col("n_shingles") == 0).alias("_blank"))
+    placed = rows.select("_row", "doc_id").join(groups, "_row")
+    same_id = F.when(F.col("_blank"), F.col("doc_id"))
+    group = F.struct(same_id.alias("blank_id"), F.when(same_id.isNull(), F.col("component_id")).alias("component"))
+    first = placed.groupBy(group.alias("group")).agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").drop("_row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -25,3 +25,12 @@ def test_stages(spark, documents, prose, tmp_path):
     assert "[SECRET]" in kept["secret scan"][402] and kept["secret scan"][1] == rows[1][1]
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(kept["secret scan"])
+
+
+def test_one_row_of_each_group_stays(spark, documents, prose):
+    a, b, c, d = (prose(60, i) for i in range(4))
+    rows = [(7, a), (7, a), (3, a + " extra"), (3, a + " extra"), (5, b), (5, b), (None, b), (None, c), (None, c), (None, ""), (None, None), (8, ""), (8, ""), (9, d), (9, c + " extra")]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, documents(rows), "")
+    assert kept.columns == documents([]).columns
+    want = [(3, a + " extra"), (5, b), (9, c + " extra"), (9, d), (None, ""), (None, None), (8, "")]
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(want, key=str)
