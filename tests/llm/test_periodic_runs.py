@@ -18,8 +18,7 @@ def runs_by_force(words, least_words, least_repeats):
             while end + q < len(words) and words[end] == words[end + q]:
                 end += 1
             length = end + q - at
-            smaller = any(all(words[k] == words[k + p] for k in range(at, end + q - p)) for p in range(1, q))
-            if end > at and length >= max(least_words, least_repeats * q) and not smaller:
+            if length >= max(least_words, least_repeats * q) and not any(words[at : at + length - p] == words[at + p : at + length] for p in range(1, q)):
                 found.append((at, length, q))
             at = end + 1
     return sorted(found, key=lambda run: (run[0], run[2]))
