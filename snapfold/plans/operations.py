@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapfold.functions.text import col
+from snapfold.operators.digests import differing_rows
 from snapfold.operators.latest import latest_per_key
 from snapfold.operators.merge import merge_latest
 from snapfold.plans import tables as T
 from snapfold.plans.compaction_sql import SNAPSHOT_COLUMNS
-from snapfold.settings import new_work_dir
+from snapfold.settings import ensure_checkpoint_dir, new_work_dir
 from snapfold.sources.runs import sink_parquet_snapshot
 
 DELETE = "D"
@@ -57,7 +58,12 @@ def apply_operations(base: DataFrame, operations: DataFrame) -> DataFrame:
 
 
 def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
-    """op_cd and the snapshot columns: rows only ``new`` has (I or U) and keys only ``old`` has (D, the rest NULL)."""
+    """op_cd and the snapshot columns: rows only ``new`` has (I or U) and keys only ``old`` has (D, the rest NULL).
+
+    Whole rows are compared only where digests tell that a record's rows differ.
+    """
+    ensure_checkpoint_dir(old.sparkSession)
+    old, new = differing_rows(old, new, T.HASH_KEY)
     key = col(T.HASH_KEY)
     keys = lambda df: df.select(key).filter(key.isNotNull()).distinct()
     known = keys(old).withColumnRenamed(T.HASH_KEY, "known")
