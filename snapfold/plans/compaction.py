@@ -24,7 +24,7 @@ from snapfold.operators.columns import (
     with_composite_key,
 )
 from snapfold.operators.latest import latest_per_key
-from snapfold.operators.layout import persisted, repartition_by_key
+from snapfold.operators.layout import cache_increment, persisted, repartition_by_key
 from snapfold.operators.merge import merge_latest, winner_counts
 from snapfold.operators.pairing import BASE_PREFIX, INC_PREFIX, classify_presence, full_outer_join
 from snapfold.plans import tables as T
@@ -113,6 +113,9 @@ def reconcile_snapshot(
     """
     with persisted(inc) as kept:
         joined = full_outer_join(base, kept, keys, inc_keys)
+        once = new_work_dir(spark, "joined")  # the join is needed as text and as the returned table
+        joined.write.parquet(once)
+        joined = spark.read.schema(joined.schema).parquet(once)
         path = write_run(
             spark,
             root,
@@ -340,9 +343,12 @@ def repartition_by_key_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cache_increment_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The increment hash-partitioned on hash_key and kept in executor storage."""
-    inc = repartition_by_key(T.increment(spark, data_dir), [T.HASH_KEY])
-    return inc.persist()
+    """The increment, partitioned on hash_key and kept in executor storage while it is written as Parquet and as text, then released."""
+    inc = T.increment(spark, data_dir)
+    with cache_increment(repartition_by_key(inc, [T.HASH_KEY])) as kept:
+        writers = {"rows": lambda path: kept.write.parquet(path), "text": lambda path: sink_text_rows(kept, path)}
+        run = write_run(spark, new_work_dir(spark, "kept_increment"), None, writers, inputs=[inc])
+    return spark.read.schema(inc.schema).parquet(f"{run}/rows")
 
 
 def slice_columns_query(spark: SparkSession, data_dir: str) -> DataFrame:

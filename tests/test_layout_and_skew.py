@@ -11,6 +11,7 @@ from snapfold.operators.joins import shuffled_apart
 from snapfold.operators.latest import latest_per_key
 from snapfold.operators.layout import persisted, repartition_by_key
 from snapfold.operators.merge import merge_latest
+from snapfold.plans import compaction
 from snapfold.plans import tables as T
 
 
@@ -119,3 +120,10 @@ def test_outcome_counts_equal_row_pair_counts_for_keys_repeated_on_both_sides(sp
     merged = Counter(r["src_cd"] for r in merge_latest(base, inc).collect())
     winners = {r["src_cd"]: r["row_count"] for r in winner_counts(base, inc, extra=["src_cd"]).collect()}
     assert winners == dict(merged)
+
+
+def test_kept_increment_is_released(spark, tiny_dir):
+    kept = spark.sparkContext._jsc.getPersistentRDDs
+    before = kept().size()
+    assert compaction.cache_increment_query(spark, tiny_dir).count() > 0
+    assert kept().size() == before
