@@ -34,7 +34,7 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 # (kind, pattern, group that must have the least length, that length), in the order of equal starts. Runs of access
 # keys and hexadecimal signs can't hide a longer one, so their least length is part of the pattern.
 KNOWN = (("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]{14,}", 0, 18), ("hex", "[0-9a-f]{16,}", 0, 16))
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[0-9+/_=-]{0,200}[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}"
 DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 ALPHABETS = (("hex", "^[0-9a-f]+$", DIGITS + "abcdef"), ("HEX", "^[0-9A-F]+$", DIGITS + "ABCDEF"), ("base32", "^[A-Z2-7]+=*$", LOWER.upper() + "234567"),
              ("base36", "^[0-9a-z]+$", DIGITS + LOWER), ("base64", "", LOWER.upper() + LOWER + DIGITS + "+/"))
@@ -112,7 +112,7 @@ def dismissal_limits(docs: DataFrame, fdr: float = 0.05) -> dict[str, float]:
     Strings are counted by p-value in steps of a tenth of its logarithm, so the
     driver gets a bounded number of rows.
     """
-    found = docs.select(F.explode(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))).alias("value"))
+    found = docs.select(F.explode(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))).alias("value")).filter(F.col("value").rlike("[A-Za-z]"))
     step = F.least(F.floor(-10 * F.log10(F.greatest(randomness(F.col("value")), F.lit(1e-30)))), F.lit(300)).cast("int")
     rows = found.groupBy(F.concat_ws(":", encoding(F.col("value")), _length_class(F.col("value"))).alias("group"), step.alias("step")).count().collect()
     limits = {}
@@ -135,7 +135,7 @@ def with_secrets(docs: DataFrame, name: str = "secrets", fdr: float = 0.05) -> D
 
     def random(span: Column) -> Column:
         value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        return _with(value, lambda v: randomness(v) > F.coalesce(F.element_at(limit, F.concat_ws(":", encoding(v), _length_class(v))), F.lit(0.0)))
+        return _with(value, lambda v: v.rlike("[A-Za-z]") & (randomness(v) > F.coalesce(F.element_at(limit, F.concat_ws(":", encoding(v), _length_class(v))), F.lit(0.0))))
 
     spans = [matches(text, kind, rank, *rest) for rank, (kind, *rest) in enumerate(KNOWN)]
     return docs.withColumn(name, F.array_sort(F.concat(*spans, F.filter(tested, random))))
