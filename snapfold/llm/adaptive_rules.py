@@ -24,13 +24,14 @@ from snapfold.settings import ensure_checkpoint_dir
 from snapfold.sources.parquet import read_table
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
-# Each rule's measure, and how far beyond the group's upper quartile it may always be: groups whose documents
-# are nearly all alike would else reject a document for a single symbol or repeated line.
+# Each rule's measure, and how far beyond the group's upper quartile it may always be. In most groups over three
+# quarters of the documents have no symbol or repetition at all, so the quartiles say nothing about these shares, and
+# a single symbol would reject a document. Word lengths always vary; theirs only matters in groups of a few documents.
 RULES = {
     "symbols": ("n_symbols / greatest(word_chars, 1)", 0.05),
     "repeated_lines": ("n_dup_lines / greatest(n_lines, 1)", 0.25),
     "repeated_words": ("n_repeat_words / greatest(n_words, 1)", 0.25),
-    "word_length": ("word_chars / greatest(n_words, 1)", 4.0),
+    "word_length": ("word_chars / greatest(n_words, 1)", 1.5),
 }
 
 
@@ -45,7 +46,7 @@ def measure(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("CAST(doc_id AS long) AS doc_id", "lang", "source", "text").mapInArrow(run, "doc_id long, lang string, source string, " + ", ".join(f"{c} long" for c in COUNTS))
 
 
-def adaptive_verdicts(docs: DataFrame, spread: float = 4.0, min_words: int = 50, max_repeated: float = 0.5) -> DataFrame:
+def adaptive_verdicts(docs: DataFrame, spread: float = 8.0, min_words: int = 50, max_repeated: float = 0.5) -> DataFrame:
     """The counts of every document, ``base_failed``, ``failed_rules`` (names) and ``kept``.
 
     A document fails a rule when its measure exceeds its group's upper quartile

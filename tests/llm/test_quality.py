@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from snapfold.llm import adaptive_rules, quality_model
 from snapfold.llm.text_measures import counts
@@ -39,10 +41,20 @@ def test_rules_follow_their_own_group(spark, prose):
     got = {r.doc_id: r for r in adaptive_rules.adaptive_verdicts(docs).collect()}
     assert len(got) == len(rows)
     assert all(got[i].kept for i in [*range(80), *range(100, 180)])
-    assert got[200].failed_rules == ["symbols"] and not got[200].base_failed
+    assert got[200].failed_rules == ["symbols", "word_length"] and not got[200].base_failed
     assert all(got[i].base_failed and not got[i].kept for i in (201, 202, 203, 204))
 
 
+def test_cutoffs_come_from_the_group(spark):
+    r = random.Random(6)
+    text = lambda least, most: " ".join("".join(r.choices("abcdefghij", k=r.randint(least, most))) for _ in range(r.randint(60, 90)))
+    rows = [(i, text(3, 5), "short") for i in range(100)] + [(100 + i, text(3, 5 + i // 5), "mixed") for i in range(100)]
+    rows += [(200, text(9, 11), "short"), (201, text(9, 11), "mixed")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("source", F.lit(None).cast("string"))
+    got = {x.doc_id: x.failed_rules for x in adaptive_rules.adaptive_verdicts(docs).collect()}
+    assert got.pop(200) == ["word_length"] and not any(got.values())
+
+
 def test_the_model_learns_single_measures_and_pairs():
     x = np.random.default_rng(0).random((6000, 4))
     y = (((x[:, 0] > 0.5) ^ (x[:, 1] > 0.4)) | (x[:, 2] > 0.9)).astype(float)
