@@ -29,7 +29,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
+from pyspark import SparkFiles, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,7 +99,7 @@ def _count(pairs: DataFrame, folder: str, bits: int) -> DataFrame:
         make_dirs(pairs.sparkSession, f"{folder}/{part}")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[], [], []]
+        parts, shard = [[], [], []], TaskContext.get().partitionId()
         for batch in batches:
             for part, name, kind in zip(parts, ("before", "token", "n"), ("u8", "u8", "u4"), strict=True):
                 part += [np.frombuffer(x, kind) for x in batch.column(name).to_pylist()]
@@ -107,7 +107,6 @@ def _count(pairs: DataFrame, folder: str, bits: int) -> DataFrame:
             before, token, n = (np.concatenate(part) for part in parts)
             key, at, which = np.unique(pair_keys(before, token), return_index=True, return_inverse=True)
             n, before, token = np.bincount(which, n).astype(np.int64), before[at], token[at]
-            shard = int(_shard(key[:1], bits)[0])
             _put(f"{folder}/often", shard, {"key": key[n > 1], "n": n[n > 1].astype(np.float64)})
             _put(f"{folder}/once", shard, {"key": key[n == 1]})
             word, which = np.unique(np.concatenate((token, before)), return_inverse=True)
@@ -115,6 +114,9 @@ def _count(pairs: DataFrame, folder: str, bits: int) -> DataFrame:
             total = lambda of, weights=None: pa.array(np.bincount(of, weights, len(word)).astype(np.int64))
             seen = [total(begins[np.minimum(n, len(SEEN)) == k]) for k in range(1, len(SEEN) + 1)]
             yield pa.RecordBatch.from_arrays([ta.signed(word), total(ends, n), total(ends), total(begins, n), *seen], ["token", *OF_WORD])
+        else:
+            _put(f"{folder}/often", shard, dict.fromkeys(("key", "n"), np.zeros(0)))
+            _put(f"{folder}/once", shard, {"key": np.zeros(0)})
 
     return pairs.repartitionById(1 << bits, F.col("shard")).mapInArrow(run, "token long, " + ", ".join(f"{c} long" for c in OF_WORD))
 
@@ -153,16 +155,15 @@ def train(docs: DataFrame, shard_rows: int = 4_000_000) -> Model:
 
 
 def _put(folder: str, shard: int, arrays: dict[str, np.ndarray]) -> None:
-    """Write a shard's arrays, a file each; a task that is run again writes the same files anew."""
+    """Write a shard's arrays, a file each, also where they are empty; a task that is run again writes the same files anew."""
     from pyarrow import fs
 
     store, path = fs.FileSystem.from_uri(folder if urlparse(folder).scheme else f"file://{os.path.abspath(folder)}")
     for name, values in arrays.items():
-        if len(values):
-            attempt = f"{path}/.{name}-{shard}-{os.getpid()}"
-            with store.open_output_stream(attempt) as out:
-                out.write(values.tobytes())
-            store.move(attempt, f"{path}/{name}-{shard}")
+        attempt = f"{path}/.{name}-{shard}-{os.getpid()}"
+        with store.open_output_stream(attempt) as out:
+            out.write(values.tobytes())
+        store.move(attempt, f"{path}/{name}-{shard}")
 
 
 def _write(table: DataFrame, folder: str, bits: int) -> None:
@@ -171,12 +172,14 @@ def _write(table: DataFrame, folder: str, bits: int) -> None:
     make_dirs(table.sparkSession, folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [batch for batch in batches if batch.num_rows]
+        parts, shard = [batch for batch in batches if batch.num_rows], TaskContext.get().partitionId()
         if parts:
             rows = pa.Table.from_batches(parts)
             key = rows.column("key").to_numpy().view(np.uint64)
             order = np.argsort(key)
-            _put(folder, int(_shard(key[:1], bits)[0]), {"key": key[order]} | {n: rows.column(n).to_numpy().astype(np.float64)[order] for n in names})
+            _put(folder, shard, {"key": key[order]} | {n: rows.column(n).to_numpy().astype(np.float64)[order] for n in names})
+        else:
+            _put(folder, shard, dict.fromkeys(("key", *names), np.zeros(0)))
         yield from ()
 
     shard = F.shiftrightunsigned("key", 64 - bits).cast("int") if bits else F.lit(0)
@@ -189,7 +192,8 @@ def _shard(key: np.ndarray, bits: int) -> np.ndarray:
 
 @lru_cache(maxsize=4096)
 def _mapped(path: str, kind: str) -> np.ndarray:
-    return np.memmap(path, kind, "r") if os.path.exists(path) else np.zeros(0, kind)
+    """A file's array. Every shard has its files, so a missing one means that this machine can't see the folder, and raises."""
+    return np.memmap(path, kind, "r") if os.path.getsize(path) else np.zeros(0, kind)
 
 
 def _hits(folder: str, bits: int, key: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
