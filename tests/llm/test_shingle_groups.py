@@ -55,6 +55,15 @@ def test_components_match_brute_force(documents, prose):
         assert sorted(((x.doc_id, x.n_shingles, x.component_id) for x in got), key=repr) == want
 
 
+def test_a_common_footer_makes_no_crowd(documents, prose, monkeypatch):
+    left, compare = [], sg._links_in_crowds
+    monkeypatch.setattr(sg, "_links_in_crowds", lambda members, *rest: left.append(members.select("node").distinct().count()) or compare(members, *rest))
+    footer = prose(60, 900)
+    rows = [(i, f"{prose(40, i)} {footer}") for i in range(300)] + [(300 + i, f"{prose(40, i)} {footer} end") for i in range(0, 300, 50)]
+    got = {r.doc_id: r.component_id for r in sg.near_duplicate_groups(documents(rows)).collect()}
+    assert got == {i: i if i < 300 else i - 300 for i, _ in rows} and left == [0]
+
+
 def test_no_rows(documents):
     assert sg.near_duplicate_groups(documents([])).count() == 0
 
