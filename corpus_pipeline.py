@@ -1,8 +1,9 @@
 """Turn a table of raw documents into packed training sequences, stage by stage.
 
 Each stage takes what the one before kept, and is written as Parquet and read
-again before the next, so a stopped run can go on from its last finished stage.
-All stages but the last return the columns of ``documents``.
+again before the next. A run that is given a folder goes on there after the last
+stage that an earlier run finished. All stages but the last return the columns
+of ``documents``, whatever these are named.
 """
 
 from __future__ import annotations
@@ -12,14 +13,17 @@ from pyspark.sql import functions as F
 
 from snapfold.llm import benchmark_overlap, quality_model, secret_scan, sequence_packing, shingle_groups
 from snapfold.llm.repeats import stored
+from snapfold.operators.columns import free_name
 from snapfold.settings import new_work_dir
 from snapfold.sources.parquet import read_table
+from snapfold.sources.storage import exists, list_names
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality model scores under 0.7."""
     model = quality_model.train(docs, read_table(spark, data_dir, "labels"))
-    return quality_model.with_scores(docs, model, "_quality").filter("_quality >= 0.7").drop("_quality")
+    score = free_name(docs, "quality_score")
+    return quality_model.with_scores(docs, model, score).filter(F.col(score) >= 0.7).drop(score)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,20 +33,22 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     repeated. It is stored with them, so that a task that runs again can't
     number them anew. Texts without words group by doc_id alone.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = shingle_groups.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
-    groups = groups.select(F.col("doc_id").alias("_row"), "component_id", (F.col("n_shingles") == 0).alias("_blank"))
-    placed = rows.select("_row", "doc_id").join(groups, "_row")
-    same_id = F.when(F.col("_blank"), F.col("doc_id"))
+    row = free_name(docs, "row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()))
+    groups = shingle_groups.near_duplicate_groups(rows.select(F.col(row).alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias(row), "component_id", (F.col("n_shingles") == 0).alias("blank"))
+    placed = rows.select(row, "doc_id").join(groups, row)
+    same_id = F.when(F.col("blank"), F.col("doc_id"))
     group = F.struct(same_id.alias("blank_id"), F.when(same_id.isNull(), F.col("component_id")).alias("component"))
-    first = placed.groupBy(group.alias("group")).agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").drop("_row")
+    first = placed.groupBy(group.alias("group")).agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)).alias("first"))
+    return rows.join(first.select(f"first.{row}"), row, "left_semi").drop(row)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a passage of the benchmark."""
-    found = benchmark_overlap.with_overlaps(docs, read_table(spark, data_dir, "benchmark"), "_overlaps")
-    return found.filter(F.size("_overlaps") == 0).drop("_overlaps")
+    overlaps = free_name(docs, "overlaps")
+    found = benchmark_overlap.with_overlaps(docs, read_table(spark, data_dir, "benchmark"), overlaps)
+    return found.filter(F.size(overlaps) == 0).drop(overlaps)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -64,10 +70,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages, one after another, on the whole documents table."""
-    docs, folder = read_table(spark, data_dir, "documents"), new_work_dir(spark, "corpus")
+def run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """All stages, one after another, on the whole documents table.
+
+    Stages finished in ``folder`` by an earlier run over the same tables are read, not repeated.
+    """
+    docs, folder = read_table(spark, data_dir, "documents"), folder or new_work_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        attempts = [f"{folder}/{name}" for name in list_names(spark, folder) if name.startswith(f"{number}-")]
+        path = next((p for p in attempts if exists(spark, f"{p}/_SUCCESS")), f"{folder}/{number}-{len(attempts)}")
+        if path not in attempts:
+            stage(spark, docs, data_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs

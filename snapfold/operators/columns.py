@@ -83,6 +83,14 @@ def null_columns(schema: StructType, names: Sequence[str] | None = None, prefix:
     return [F.lit(None).cast(f.dataType).alias(prefix + f.name) for f in fields]
 
 
+def free_name(df: DataFrame, wanted: str) -> str:
+    """``wanted``, with underscores appended until ``df`` has no such column, whatever the case of its letters."""
+    taken = {c.lower() for c in df.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def with_composite_key(df: DataFrame, columns: Sequence[str], out: str, encoding: str = "json") -> DataFrame:
     """Add ``out``: one text key built from ``columns`` (see :func:`snapfold.functions.composite_key`)."""
     return df.withColumn(out, composite_key(columns, encoding))
