@@ -16,10 +16,11 @@ not all be listed.
    there and the sizes allow a link; it is then compared with that group's
    members that have the shingle.
 4. Where a shingle lies in so many groups that this would list all pairs of a
-   crowd, as a common footer does, whole sets are counted first: a node drops out
-   unless other groups of the crowds have at least 75 % of its shingles. What is
-   left is dealt out in blocks, and a task compares two blocks by multiplying
-   their matrix of shingles, returning only links that connect.
+   crowd, as a common footer does, overlap is bounded first: a node drops out if
+   the part of its group's whole union that other groups have too is smaller than
+   75 % of the node's set. What is left is dealt out in blocks, and a task compares
+   two blocks by multiplying their matrix of shingles, returning only links that
+   connect.
 
 Comparisons read the whole texts and are exact. Null and empty texts, and those
 without words, link with nothing. A text of fewer words is one shingle. Rows
@@ -167,21 +168,24 @@ def _shared_counts(shingle: np.ndarray, row: np.ndarray, rows: int) -> np.ndarra
     return shared
 
 
-def _able_to_link(crowded: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The crowded nodes of which other groups have enough shingles for a link; every shingle is moved once or twice, whatever the crowd."""
+def _shared_with_other_groups(crowded: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """component and shared: how many shingles of each crowded group's union other groups have too.
+
+    Only counted by shingle and by group, so a shingle that every text has is combined before it is moved.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.unpack(batches):
             shingle, first = shingle_sets(batch.column("text"), size)
             of = np.repeat(np.arange(batch.num_rows), np.diff(first))
-            n = pa.array(np.diff(first)[of])
-            yield pa.RecordBatch.from_arrays([batch.column("node").take(of), batch.column("component").take(of), n, ta.signed(shingle)], ["node", "component", "n", "shingle"])
+            yield pa.RecordBatch.from_arrays([batch.column("component").take(pa.array(of)), ta.signed(shingle)], ["component", "shingle"])
 
     nodes = crowded.select("node", "component").distinct()
-    shingles = nodes.join(texts, "node").mapInArrow(run, "node long, component long, n long, shingle long")
-    spread = shingles.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
-    shared = shingles.join(shuffled_apart(spread.select("shingle")), "shingle").groupBy("node", "n").agg(F.count("*").alias("shared"))
-    return shared.filter(F.col("shared") * 100 >= F.col("n") * percent).select("node").checkpoint()
+    union = nodes.join(texts, "node").select("component", "text").mapInArrow(run, "component long, shingle long").distinct()
+    alone = union.groupBy("shingle").agg(F.count("*").alias("groups"), F.min("component").alias("component")).filter("groups = 1")
+    sizes = union.groupBy("component").agg(F.count("*").alias("size"))
+    alone = alone.groupBy("component").agg(F.count("*").alias("alone"))
+    return sizes.join(alone, "component", "left").select("component", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared")).checkpoint()
 
 
 def _links_in_crowds(members: DataFrame, texts: DataFrame, size: int, percent: int, block_rows: int) -> DataFrame:
@@ -243,7 +247,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 75, pai
     spread = spread.select("token", (F.col("groups") * F.col("size") > pairs_listed).alias("crowded")).checkpoint()
     members = stored(members.join(spread, "token"))
     crowded, members = members.filter("crowded"), members.filter("NOT crowded")
-    crowded = crowded.join(_able_to_link(crowded, texts, size, percent), "node", "left_semi")
+    crowded = crowded.join(shuffled_apart(_shared_with_other_groups(crowded, texts, size)), "component").filter(F.col("shared") * 100 >= F.col("n") * percent)
     fits = (F.col("component") != F.col("group")) & (F.col("n") * 100 >= F.col("least") * percent) & (F.col("most") * 100 >= F.col("n") * percent)
     opened = members.join(matrix, "token").filter(fits).select("token", "group", F.col("node").alias("a"), F.col("n").alias("n_a"))
     inside = members.select("token", F.col("component").alias("group"), F.col("node").alias("b"), F.col("n").alias("n_b"))
