@@ -177,8 +177,12 @@ def _shared_with_other_groups(crowded: DataFrame, texts: DataFrame, size: int) -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.unpack(batches):
             shingle, first = shingle_sets(batch.column("text"), size)
-            of = np.repeat(np.arange(batch.num_rows), np.diff(first))
-            yield pa.RecordBatch.from_arrays([batch.column("component").take(pa.array(of)), ta.signed(shingle)], ["component", "shingle"])
+            group = np.repeat(batch.column("component").to_numpy(), np.diff(first))
+            order = np.lexsort((shingle, group))
+            group, shingle = group[order], shingle[order]
+            new = np.ones(len(group), bool)  # near copies have most of their shingles in common
+            new[1:] = (group[1:] != group[:-1]) | (shingle[1:] != shingle[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(group[new]), ta.signed(shingle[new])], ["component", "shingle"])
 
     nodes = crowded.select("node", "component").distinct()
     union = nodes.join(texts, "node").select("component", "text").mapInArrow(run, "component long, shingle long").distinct()
