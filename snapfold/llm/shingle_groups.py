@@ -192,11 +192,15 @@ def _shared_with_other_groups(crowded: DataFrame, texts: DataFrame, size: int) -
     return sizes.join(alone, "component", "left").select("component", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared")).checkpoint()
 
 
-def _links_in_crowds(members: DataFrame, texts: DataFrame, size: int, percent: int, block_rows: int) -> DataFrame:
-    """Links (a, b) that connect whatever links among nodes with a shingle in common; no task gets more than two blocks."""
-    first = members.groupBy("token").agg(F.min("node").alias("b")).checkpoint()
-    crowds = connected_components(members.select("node"), members.join(first, "token").select(F.col("node").alias("a"), "b"))
-    crowds = crowds.join(members.select("node", "n").distinct(), "node").withColumnRenamed("component", "crowd").checkpoint()
+def _links_in_crowds(members: DataFrame, matrix: DataFrame, texts: DataFrame, size: int, percent: int, block_rows: int) -> DataFrame:
+    """Links (a, b) that connect whatever links among members (node, n, component) whose groups have a token of the matrix in common.
+
+    No task gets more than two blocks.
+    """
+    matrix = matrix.join(members.select("component").distinct(), "component", "left_semi").checkpoint()
+    first = matrix.groupBy("token").agg(F.min("component").alias("b")).checkpoint()
+    crowds = connected_components(matrix.select(F.col("component").alias("node")).distinct(), matrix.join(first, "token").select(F.col("component").alias("a"), "b"))
+    crowds = members.join(shuffled_apart(crowds.select(F.col("node").alias("component"), F.col("component").alias("crowd"))), "component").select("node", "n", "crowd").checkpoint()
     blocks = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("n") / 1_000_000)).cast("int")
     dealt = crowds.join(crowds.groupBy("crowd").agg(blocks.alias("blocks")), "crowd")
     dealt = dealt.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -251,12 +255,13 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 75, pai
     spread = spread.select("token", (F.col("groups") * F.col("size") > pairs_listed).alias("crowded")).checkpoint()
     members = stored(members.join(spread, "token"))
     crowded, members = members.filter("crowded"), members.filter("NOT crowded")
-    crowded = crowded.join(shuffled_apart(_shared_with_other_groups(crowded, texts, size)), "component").filter(F.col("shared") * 100 >= F.col("n") * percent)
+    shared = shuffled_apart(_shared_with_other_groups(crowded, texts, size))
+    able = crowded.select("node", "n", "component").distinct().join(shared, "component").filter(F.col("shared") * 100 >= F.col("n") * percent).checkpoint()
     fits = (F.col("component") != F.col("group")) & (F.col("n") * 100 >= F.col("least") * percent) & (F.col("most") * 100 >= F.col("n") * percent)
     opened = members.join(matrix, "token").filter(fits).select("token", "group", F.col("node").alias("a"), F.col("n").alias("n_a"))
     inside = members.select("token", F.col("component").alias("group"), F.col("node").alias("b"), F.col("n").alias("n_b"))
     pairs = opened.join(inside, ["token", "group"]).filter("a < b").filter(_sizes_allow(F.col("n_a"), F.col("n_b"), percent)).select("a", "b").distinct()
-    more = _links(pairs, texts, size, percent).unionAll(_links_in_crowds(crowded, texts, size, percent, block_rows))
+    more = _links(pairs, texts, size, percent).unionAll(_links_in_crowds(able, crowded.select("token", "component").distinct(), texts, size, percent, block_rows))
     of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
     between = more.join(of("a"), "a").join(of("b"), "b").select(F.col("a_group").alias("a"), F.col("b_group").alias("b"))
     merged = connected_components(groups.select(F.col("component").alias("node")), between)
