@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from snapfold.llm import repeats
 from snapfold.llm import text_arrays as ta
+from snapfold.operators.joins import shuffled_apart
 from snapfold.settings import ensure_checkpoint_dir
 from snapfold.sources.parquet import read_table
 
@@ -52,7 +53,8 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 400, gram: int = 32, in_o
 def _repeated_anywhere(keyed: DataFrame, runs: DataFrame, w: repeats.Windows, in_one_task: int) -> DataFrame:
     """Spans of bytes whose windows start at two or more places."""
     contexts = runs.groupBy("anchor", "context").agg(F.count("*").alias("copies"), F.min(repeats.ROW).alias("stands_for"))
-    contexts = contexts.join(contexts.groupBy("anchor").agg(F.count("*").alias("contexts")), "anchor").checkpoint()
+    surroundings = contexts.groupBy("anchor").agg(F.count("*").alias("contexts"))
+    contexts = contexts.join(shuffled_apart(surroundings), "anchor").checkpoint()
     runs = runs.join(contexts, ["anchor", "context"]).filter("copies > 1 OR contexts > 1")
     stands = F.expr(f"contexts > 1 AND stands_for = {repeats.ROW}").alias("stands")
     runs = repeats.stored(runs.select(repeats.ROW, "doc_id", "anchor", "lo", "hi", "copies", "contexts", stands))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from snapfold.llm import repeats
 from snapfold.llm import text_arrays as ta
+from snapfold.operators.joins import shuffled_apart
 from snapfold.settings import ensure_checkpoint_dir
 from snapfold.sources.parquet import read_table
 
@@ -44,7 +45,7 @@ def _repeats_of_earlier(keyed: DataFrame, seeds: DataFrame, w: repeats.Windows)
     """Spans of words whose windows also start in a document with a smaller doc_id."""
     owners = seeds.groupBy("anchor", "context").agg(F.min("doc_id").alias("owner"))
     varied = owners.groupBy("anchor").agg((F.count("*") > 1).alias("varied"))
-    owners = owners.join(varied, "anchor").checkpoint()
+    owners = owners.join(shuffled_apart(varied), "anchor").checkpoint()
     seeds = seeds.join(owners, ["anchor", "context"]).filter("owner < doc_id OR varied AND owner = doc_id")
     seeds = repeats.stored(seeds.select(repeats.ROW, "doc_id", "lo", "hi", (F.col("owner") < F.col("doc_id")).alias("whole")))
     whole = seeds.filter("whole").select(repeats.ROW, F.col("lo").alias("start"), (F.col("hi") + w.size).alias("end"))

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapfold.operators.joins import shuffled_apart
 from snapfold.settings import ensure_checkpoint_dir, new_work_dir
 from snapfold.sources.parquet import read_table
 from snapfold.sources.storage import make_dirs, qualify
@@ -177,7 +178,7 @@ def pages_archived(spark: SparkSession, data_dir: str) -> DataFrame:
     page = lambda c: F.regexp_extract(c, r"(-?\d+)$", 1).try_cast("long")
     records = whole.select(page("record_id").alias("page_id"), "record_type", page("refers_to").alias("refers_to"), "bytes_so_far", "digest_so_far")
     responses = records.filter("record_type = 'response'").selectExpr("page_id AS refers_to", "bytes_so_far AS full_bytes", "digest_so_far AS full_digest")
-    revisits = records.filter("record_type = 'revisit'").join(responses.dropDuplicates(["refers_to"]), "refers_to")
+    revisits = records.filter("record_type = 'revisit'").join(shuffled_apart(responses.dropDuplicates(["refers_to"])), "refers_to")
     columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
     first = records.filter("record_type = 'response'").selectExpr("page_id", "bytes_so_far AS payload_bytes", "digest_so_far AS payload_digest", "record_type", "refers_to")
     return first.unionAll(revisits.selectExpr("page_id", "full_bytes AS payload_bytes", "full_digest AS payload_digest", "record_type", "refers_to")).select(*columns)
