@@ -30,8 +30,17 @@ from snapfold.llm.text_measures import counts
 from snapfold.sources.parquet import read_table
 
 
-def features(column: pa.Array) -> np.ndarray:
-    """A row of measures for every text; all but the first two don't depend on its length."""
+def features(column: pa.Array, max_bytes: int = 1 << 19) -> np.ndarray:
+    """A row of measures for every text; all but the first two don't depend on its length.
+
+    ``max_bytes`` of text are measured at once: working arrays take many times
+    the text, and a Python worker keeps the most memory it ever had.
+    """
+    batch = pa.RecordBatch.from_arrays([column], ["text"])
+    return np.concatenate([_measures(part.column("text")) for part in ta.slices(iter([batch]), max_bytes)] or [_measures(column)])
+
+
+def _measures(column: pa.Array) -> np.ndarray:
     c = {k: v.astype(float) for k, v in counts(column).items()}
     words, chars = np.maximum(c["n_words"], 1), np.maximum(c["n_chars"], 1)
     return np.column_stack([
@@ -127,6 +136,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> AdditiveModel:
     """Fit on at most ``max_rows`` labelled documents, none of them held out."""
+    ta.hand_over_small_batches(docs.sparkSession)
     chosen = labels.filter(~held_out()).filter("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("quality").cast("double").alias("quality"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
 

@@ -77,7 +77,7 @@ def least_shared(n: int, percent: int) -> int:
 
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ta.slices(batches):
+        for batch in ta.slices(batches, 1 << 19):
             shingle, first = shingle_sets(batch.column("text"), size)
             n = np.diff(first)
             total = np.concatenate(([0], np.cumsum(ta.mix(shingle), dtype=np.uint64))).astype(np.uint64)
@@ -109,7 +109,7 @@ def _texts(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     """node and packed text, one for each of the given nodes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ta.slices(batches):
+        for batch in ta.slices(batches, 1 << 19):
             shingle, first = shingle_sets(batch.column("text"), size)
             total = np.concatenate(([0], np.cumsum(ta.mix(shingle), dtype=np.uint64))).astype(np.uint64)
             node = ta.mix((total[first[1:]] - total[first[:-1]]) + np.diff(first).astype(np.uint64))

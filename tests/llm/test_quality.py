@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -79,3 +80,14 @@ def test_without_labels_or_rows(documents, spark):
     assert quality_model.with_scores(documents(["a"]), model).first().quality_score == 0.5
     assert quality_model.with_scores(documents([]), model).count() == 0
     assert adaptive_rules.adaptive_verdicts(documents([])).count() == 0
+
+
+def test_measuring_many_texts_takes_little_memory():
+    texts = pa.array([f"word{i} and some more of it, line {i}.\n" * 50 for i in range(1100)])  # made up, 2 MB
+    apart = np.concatenate([quality_model.features(texts[i : i + 1]) for i in range(0, 1100, 100)])
+    tracemalloc.start()
+    together = quality_model.features(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 << 20
+    assert np.array_equal(together[::100], apart)
