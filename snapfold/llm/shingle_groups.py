@@ -113,9 +113,9 @@ def _texts(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
             shingle, first = shingle_sets(batch.column("text"), size)
             total = np.concatenate(([0], np.cumsum(ta.mix(shingle), dtype=np.uint64))).astype(np.uint64)
             node = ta.mix((total[first[1:]] - total[first[:-1]]) + np.diff(first).astype(np.uint64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ta.signed(node), batch.column("text")], ["doc_id", "node", "text"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ta.signed(node), ta.compressed(batch.column("text"))], ["doc_id", "node", "text"])
 
-    keyed = ta.pack(docs.mapInArrow(run, "doc_id long, node long, text string"))
+    keyed = docs.mapInArrow(run, "doc_id long, node long, text binary")  # packed in the same pass: a second one would need Python workers of its own
     nodes = nodes.select(F.col("node").alias("of"), F.col("doc_id").alias("first"))
     return stored(keyed.join(nodes, (F.col("node") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("first"))).dropDuplicates(["node"]).select("node", "text"))
 
@@ -124,12 +124,12 @@ def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataF
     """The pairs (a, b) of nodes whose sets link, compared whole."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ta.unpack(batches):
+        for batch in ta.unpack(batches, 1 << 19):
             other = pa.RecordBatch.from_arrays([pa.array(np.arange(batch.num_rows)), batch.column("text_b")], ["row", "text"])
             a, first_a = shingle_sets(batch.column("text"), size)
             sizes = np.diff(first_a)
             linked = np.zeros(batch.num_rows, bool)
-            for part in ta.unpack(iter([other])):
+            for part in ta.unpack(iter([other]), 1 << 19):
                 rows = part.column("row").to_numpy()
                 b, first_b = shingle_sets(part.column("text"), size)
                 own = a[first_a[rows[0]] : first_a[rows[-1] + 1]]
@@ -146,8 +146,15 @@ def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataF
     return joined.select("a", "b", "text", "text_b").mapInArrow(run, "a long, b long").checkpoint()
 
 
+def _strips(rows: int, height: int = 256) -> list[slice]:
+    return [slice(begin, begin + height) for begin in range(0, rows, height)]
+
+
 def _shared_counts(shingle: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
-    """How many shingles each two of the rows share."""
+    """How many shingles each two of the rows share.
+
+    Only the result has a place for every two rows. It is filled strip by strip, as a Python worker keeps the most memory it ever had.
+    """
     order = np.argsort(shingle, kind="stable")
     new = np.diff(shingle[order], prepend=shingle[order[:1]] + np.uint64(1)) != 0
     column, often = np.cumsum(new) - 1, np.bincount(np.cumsum(new) - 1)
@@ -157,14 +164,15 @@ def _shared_counts(shingle: np.ndarray, row: np.ndarray, rows: int) -> np.ndarra
     for step in range(1, 15):  # shingles of a few rows: their pairs, one by one
         at = few[:-step][column[few[:-step]] == column[few[step:]]]
         np.add.at(shared, (row[at], row[at + step]), 1)
-    shared += shared.T
+        np.add.at(shared, (row[at + step], row[at]), 1)
     many = often >= 16
     _, dense = np.unique(column[many], return_inverse=True)
-    for begin in range(0, int(dense.max(initial=-1)) + 1, 2048):  # the others: a dense matrix
-        part = (dense >= begin) & (dense < begin + 2048)
-        matrix = np.zeros((rows, 2048), np.float32)
+    for begin in range(0, int(dense.max(initial=-1)) + 1, 512):  # the others: a dense matrix
+        part = (dense >= begin) & (dense < begin + 512)
+        matrix = np.zeros((rows, 512), np.float32)
         matrix[row[many][part], dense[part] - begin] = 1
-        shared += matrix @ matrix.T
+        for strip in _strips(rows):
+            shared[strip] += matrix[strip] @ matrix.T
     return shared
 
 
@@ -175,7 +183,7 @@ def _shared_with_other_groups(crowded: DataFrame, texts: DataFrame, size: int) -
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ta.unpack(batches):
+        for batch in ta.unpack(batches, 1 << 19):
             shingle, first = shingle_sets(batch.column("text"), size)
             group = np.repeat(batch.column("component").to_numpy(), np.diff(first))
             order = np.lexsort((shingle, group))
@@ -208,7 +216,7 @@ def _links_in_crowds(members: DataFrame, matrix: DataFrame, texts: DataFrame, si
 
     def compare(rows: pa.Table) -> pa.Table:
         node, parts, before = [], [], 0
-        for batch in ta.unpack(iter(rows.select(["node", "text"]).to_batches())):
+        for batch in ta.unpack(iter(rows.select(["node", "text"]).to_batches()), 1 << 19):
             shingle, begin = shingle_sets(batch.column("text"), size)
             parts.append((shingle, np.repeat(np.arange(batch.num_rows), np.diff(begin)) + before))
             node.append(batch.column("node").to_numpy())
@@ -216,10 +224,11 @@ def _links_in_crowds(members: DataFrame, matrix: DataFrame, texts: DataFrame, si
         node, shingle, row = np.concatenate(node), np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
         n, shared = np.bincount(row, minlength=len(node)).astype(np.float32), _shared_counts(shingle, row, len(node))
         np.fill_diagonal(shared, n)
-        linked = 100 * shared >= percent * (n[:, None] + n[None, :] - shared)
+        linked = np.concatenate([100 * shared[strip] >= percent * (n[strip, None] + n[None, :] - shared[strip]) for strip in _strips(len(node))])
+        del shared
         label = np.arange(len(node), dtype=np.int32)
         while True:
-            least = np.where(linked, label[None, :], np.int32(len(node))).min(1)
+            least = np.concatenate([np.where(linked[strip], label[None, :], np.int32(len(node))).min(1) for strip in _strips(len(node))])
             least = least[least]
             if (least == label).all():
                 return pa.table({"a": node[label != np.arange(len(node))], "b": node[label[label != np.arange(len(node))]]})

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from snapfold.llm import shingle_groups as sg
@@ -64,6 +66,21 @@ def test_a_common_footer_makes_no_crowd(documents, prose, monkeypatch):
     assert got == {i: i if i < 300 else i - 300 for i, _ in rows} and left == [0]
 
 
+def test_comparing_blocks_needs_little_more_memory_than_its_result():
+    rows, r = 1500, np.random.default_rng(1)
+    sets = np.tile(r.integers(0, 2**63, 50).astype(np.uint64), (rows, 1))
+    changed = r.random(sets.shape) < 0.1
+    sets[changed] = r.integers(0, 2**63, changed.sum()).astype(np.uint64)
+    tracemalloc.start()
+    try:
+        shared = sg._shared_counts(sets.ravel(), np.repeat(np.arange(rows), 50), rows)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert shared[3, 5] == len(np.intersect1d(sets[3], sets[5])) and (shared == shared.T).all()
+    assert most < 2.5 * shared.nbytes
+
+
 def test_no_rows(documents):
     assert sg.near_duplicate_groups(documents([])).count() == 0
 
