@@ -93,7 +93,10 @@ def _sizes_allow(a: Column, b: Column, percent: int) -> Column:
 
 
 def _rare_shingles(sketches: DataFrame, percent: int) -> DataFrame:
-    """token, node and n: the shingles of each sketch of which two linked sets share one, the rarest first."""
+    """token, node, n and common: the shingles of each sketch of which two linked sets share one, the rarest first.
+
+    ``common`` adds up how many sketches have each shingle of the node's. It is largest for the text in the middle of a family.
+    """
     tokens = sketches.groupBy("node", "n").agg(F.first("sketch").alias("sketch")).select("node", "n", F.explode("sketch").alias("token"))
     often = tokens.groupBy("token").agg(F.count("*").alias("often")).filter("often > 1").checkpoint()
     shared = tokens.join(often, "token")
@@ -102,7 +105,8 @@ def _rare_shingles(sketches: DataFrame, percent: int) -> DataFrame:
     of_node = Window.partitionBy("node")  # at most SKETCH rows each
     alone = length - F.count("*").over(of_node)  # shingles that no other sketch has come first
     rank = alone + F.row_number().over(of_node.orderBy("often", "token"))
-    return stored(shared.withColumn("rank", rank).filter(F.col("rank") <= length - least + 1).select("token", "node", "n"))
+    ranked = shared.withColumn("rank", rank).withColumn("common", F.sum("often").over(of_node))
+    return stored(ranked.filter(F.col("rank") <= length - least + 1).select("token", "node", "n", "common"))
 
 
 def _texts(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
@@ -252,12 +256,12 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 75, pai
     wanted = sketches.join(rare.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     texts = _texts(docs, wanted, size)
 
-    leaders = rare.groupBy("token").agg(F.min(F.struct("node", "n")).alias("leader")).checkpoint()
+    leaders = rare.groupBy("token").agg(F.max(F.struct("common", "node", "n")).alias("leader")).checkpoint()
     led = rare.join(leaders, "token").filter(F.col("node") != F.col("leader.node")).filter(_sizes_allow(F.col("n"), F.col("leader.n"), percent))
     links = _links(led.select(F.col("node").alias("a"), F.col("leader.node").alias("b")).distinct(), texts, size, percent)
     groups = connected_components(rare.select("node"), links).checkpoint()
 
-    members = stored(rare.join(groups, "node"))
+    members = stored(rare.drop("common").join(groups, "node"))
     matrix = members.groupBy("token", "component").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.count("*").alias("size"))
     matrix = matrix.withColumnRenamed("component", "group").checkpoint()
     spread = matrix.groupBy("token").agg(F.count("*").alias("groups"), F.sum("size").alias("size")).filter("groups > 1")

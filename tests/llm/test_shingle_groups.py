@@ -66,6 +66,15 @@ def test_a_common_footer_makes_no_crowd(documents, prose, monkeypatch):
     assert got == {i: i if i < 300 else i - 300 for i, _ in rows} and left == [0]
 
 
+def test_a_family_is_compared_with_the_text_in_its_middle(documents, prose, monkeypatch):
+    compared, compare = [], sg._links
+    monkeypatch.setattr(sg, "_links", lambda pairs, *rest: compared.append(pairs.count()) or compare(pairs, *rest))
+    r, base = random.Random(5), prose(150, 1000)
+    rows = [(0, base)] + [(i, edited(base, 3, r)) for i in range(1, 60)]
+    got = sg.near_duplicate_groups(documents(rows)).collect()
+    assert {x.component_id for x in got} == {0} and compared[0] <= 2 * len(rows)
+
+
 def test_comparing_blocks_needs_little_more_memory_than_its_result():
     rows, r = 1500, np.random.default_rng(1)
     sets = np.tile(r.integers(0, 2**63, 50).astype(np.uint64), (rows, 1))
